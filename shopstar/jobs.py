@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shopstar.functions.calendar import calendar_columns, parse_wall_clock
 from shopstar.functions.numbers import as_long, parse_amount, parse_integer
 from shopstar.functions.text import clean_text, split_descriptor, title_case
-from shopstar.plans import current, gold, reports, silver
+from shopstar.plans import audit, current, gold, reports, silver
+from shopstar.plans.model import StarSchema, schema_from_feeds
 from shopstar.tables import Feeds
 
 
@@ -211,3 +212,83 @@ def product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.seasonality_index(_lines(spark, data_dir), _orders(spark, data_dir))
+
+
+# ---------------------------------------------------------------- audits
+
+def _model(spark: SparkSession, data_dir: str) -> StarSchema:
+    return schema_from_feeds(Feeds(spark, data_dir))
+
+
+def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.orphan_key_rows(_model(spark, data_dir))
+
+
+def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.missing_keys(_model(spark, data_dir))
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.duplicate_keys(_model(spark, data_dir))
+
+
+def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.range_violations(_model(spark, data_dir))
+
+
+def null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.null_keys(_model(spark, data_dir))
+
+
+def id_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.id_agreement(Feeds(spark, data_dir).staff)
+
+
+def integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.integrity_summary(_model(spark, data_dir))
+
+
+def table_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.table_completeness(_model(spark, data_dir))
+
+
+def run_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.run_verdict(_model(spark, data_dir))
+
+
+def line_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.line_rules(_model(spark, data_dir))
+
+
+def staff_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.staff_rules(_model(spark, data_dir))
+
+
+def time_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.time_rules(_model(spark, data_dir))
+
+
+def dim_order_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.dim_order_time_audit(_model(spark, data_dir))
+
+
+def assignment_hours_outside_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.assignment_hours_outside_orders(_model(spark, data_dir))
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.quarantine_reasons(Feeds(spark, data_dir).staff)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Feeds(spark, data_dir)
+    return audit.late_arrivals(f.staff, f.items)
+
+
+def cross_snapshot_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Feeds(spark, data_dir)
+    return audit.cross_snapshot_repeats(f.posts, f.staff, f.items)
+
+
+def meta_rewrite_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.meta_rewrite_counts(Feeds(spark, data_dir).meta)
