@@ -14,6 +14,10 @@ from shopstar.functions.numbers import as_long, parse_amount, parse_integer
 from shopstar.functions.text import clean_text, split_descriptor, title_case
 from shopstar.plans import audit, current, gold, reports, silver
 from shopstar.plans.model import StarSchema, schema_from_feeds
+from shopstar.plans import daily
+from shopstar.session import new_workspace
+from shopstar.sources import manifest
+from shopstar.sources.snapshots import Lake
 from shopstar.tables import Feeds
 
 
@@ -292,3 +296,42 @@ def cross_snapshot_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meta_rewrite_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.meta_rewrite_counts(Feeds(spark, data_dir).meta)
+
+
+# ---------------------------------------------------------------- lake and daily build
+
+def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    listing = Feeds(spark, data_dir).source_files
+    return manifest.source_manifest(listing).select("file_path", "run_date", "dataset", "is_csv", "selected")
+
+
+def ingest_named_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each CSV of the dated source listing lands when ingested by name."""
+    listing = Feeds(spark, data_dir).source_files
+    return manifest.named_landing(listing).select("run_date", "landed_name", "file_name", "recognised")
+
+
+def _feeds(spark: SparkSession, data_dir: str) -> dict:
+    f = Feeds(spark, data_dir)
+    return daily.feeds_for(f.posts, f.staff, f.items, f.meta)
+
+
+def daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole daily job for every run date of the feeds into a fresh lake folder.
+
+    The lake is created under the session's checkpoint folder; the result lists, per date
+    and table, whether it was written and its row count.
+    """
+    feeds = _feeds(spark, data_dir)
+    lake = Lake(spark, new_workspace(spark, "daily-build"))
+    report = daily.build_dates(spark, lake, feeds, daily.dates_with_rows(feeds))
+    return spark.createDataFrame(report, daily.REPORT_SCHEMA)
+
+
+def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every date between the feeds' first and last run date; one summary row per date."""
+    feeds = _feeds(spark, data_dir)
+    dates = daily.dates_with_rows(feeds)
+    lake = Lake(spark, new_workspace(spark, "backfill"))
+    daily.backfill(spark, lake, feeds, dates[0], dates[-1])
+    return daily.backfill_summary(lake, dates)

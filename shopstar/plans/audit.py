@@ -195,15 +195,19 @@ def table_completeness(model: StarSchema) -> DataFrame:
     return joined.select("run_date", "layer", "table_name", row_count.alias("row_count"), (row_count > 0).alias("passed"))
 
 
-def run_verdict(model: StarSchema) -> DataFrame:
-    """One pass/fail verdict per run date from the layer checks and the orphan audit."""
-    layers = table_completeness(model).groupBy("run_date").agg(
+def verdict_from_reports(completeness: DataFrame, integrity: DataFrame) -> DataFrame:
+    """The run verdict from a completeness report and an integrity summary.
+
+    A date absent from the integrity summary did not pass the order gate, so its audit
+    fails; a relationship whose dimension is missing shows up as orphans.
+    """
+    layers = completeness.groupBy("run_date").agg(
         F.bool_and(F.when(F.col("layer") == "bronze", F.col("passed"))).alias("bronze_ok"),
         F.bool_and(F.when(F.col("layer") == "silver", F.col("passed"))).alias("silver_ok"),
         F.bool_and(F.when(F.col("layer") == "gold", F.col("passed"))).alias("gold_ok"),
     )
-    audit = integrity_summary(model).groupBy("run_date").agg(F.bool_and(F.col("orphans") == 0).alias("_clean"))
-    joined = layers.join(audit, "run_date", "left")
+    clean = integrity.groupBy("run_date").agg(F.bool_and(F.col("orphans") == 0).alias("_clean"))
+    joined = layers.join(clean, "run_date", "left")
     audit_ok = F.coalesce(F.col("_clean"), F.lit(False))
     return joined.select(
         "run_date",
@@ -215,6 +219,11 @@ def run_verdict(model: StarSchema) -> DataFrame:
     )
 
 
+def run_verdict(model: StarSchema) -> DataFrame:
+    """One pass/fail verdict per run date from the layer checks and the orphan audit."""
+    return verdict_from_reports(table_completeness(model), integrity_summary(model))
+
+
 def _rule_report(
     df: DataFrame, checks: dict[str, Column], unique: dict[str, list[str]] | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from shopstar.functions import sql_rules as r
 from shopstar.plans import model_sql as m
 from shopstar.plans.model import RELATIONSHIPS
 
-_TABLES = f"""
+TABLES_CTE = f"""
 dates AS (
   SELECT run_date FROM wp_posts UNION SELECT run_date FROM staff_assignments
   UNION SELECT run_date FROM order_items UNION SELECT run_date FROM order_itemmeta
@@ -27,7 +27,7 @@ silver_order_items AS ({m.SILVER_ORDER_ITEMS_SQL}),
 silver_order_itemmeta AS ({m.SILVER_ORDER_ITEMMETA_SQL})
 """
 
-_ORPHANS = "\nUNION ALL\n".join(
+ORPHANS_SQL = "\nUNION ALL\n".join(
     f"""SELECT f.run_date, '{label}' AS relationship, f.{fk} AS key_value FROM {fact} f
 WHERE f.run_date IN (SELECT run_date FROM passed)
   AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.run_date = f.run_date AND d.{pk} = f.{fk})"""
@@ -36,18 +36,18 @@ WHERE f.run_date IN (SELECT run_date FROM passed)
 _LABELS = ", ".join(f"('{label}')" for label, *_ in RELATIONSHIPS)
 
 ORPHAN_ROWS_SQL = f"""
-WITH {_TABLES}, o AS ({_ORPHANS})
+WITH {TABLES_CTE}, o AS ({ORPHANS_SQL})
 SELECT run_date, relationship, key_value, count(*) AS rows FROM o GROUP BY ALL
 """
 
 INTEGRITY_SUMMARY_SQL = f"""
-WITH {_TABLES}, o AS ({_ORPHANS}), labels(relationship) AS (VALUES {_LABELS})
+WITH {TABLES_CTE}, o AS ({ORPHANS_SQL}), labels(relationship) AS (VALUES {_LABELS})
 SELECT p.run_date, l.relationship, (SELECT count(*) FROM o WHERE o.run_date = p.run_date AND o.relationship = l.relationship) AS orphans
 FROM passed p CROSS JOIN labels l
 """
 
 MISSING_KEYS_SQL = f"""
-WITH {_TABLES}, o AS ({_ORPHANS}), labels(relationship) AS (VALUES {_LABELS}),
+WITH {TABLES_CTE}, o AS ({ORPHANS_SQL}), labels(relationship) AS (VALUES {_LABELS}),
 k AS (SELECT DISTINCT run_date, relationship, key_value FROM o WHERE key_value IS NOT NULL),
 agg AS (SELECT run_date, relationship, count(*) AS missing,
                list_sort(list(key_value ORDER BY key_value)[1:5]) AS sample FROM k GROUP BY ALL)
@@ -56,7 +56,7 @@ FROM passed p CROSS JOIN labels l LEFT JOIN agg a ON a.run_date = p.run_date AND
 """
 
 DUPLICATE_KEYS_SQL = f"""
-WITH {_TABLES}
+WITH {TABLES_CTE}
 SELECT run_date, 'silver_posts' AS table_name, order_id AS key_value, count(*) AS rows FROM silver_posts GROUP BY ALL HAVING count(*) > 1
 UNION ALL
 SELECT run_date, 'silver_staff_assignment', order_id, count(*) FROM silver_staff_assignment GROUP BY ALL HAVING count(*) > 1
@@ -65,7 +65,7 @@ SELECT run_date, 'silver_order_items', order_item_id, count(*) FROM silver_order
 """
 
 RANGE_VIOLATIONS_SQL = f"""
-WITH {_TABLES}
+WITH {TABLES_CTE}
 SELECT run_date, 'fact_order_items.quantity' AS rule, count(*) FILTER (WHERE quantity < 1) AS violations FROM fact_order_items GROUP BY run_date
 UNION ALL SELECT run_date, 'fact_order_items.line_total', count(*) FILTER (WHERE line_total < 0) FROM fact_order_items GROUP BY run_date
 UNION ALL SELECT run_date, 'fact_order_items.line_tax', count(*) FILTER (WHERE line_tax < 0) FROM fact_order_items GROUP BY run_date
@@ -74,7 +74,7 @@ UNION ALL SELECT run_date, 'fact_staff_orders.total_value', count(*) FILTER (WHE
 """
 
 NULL_KEYS_SQL = f"""
-WITH {_TABLES}
+WITH {TABLES_CTE}
 SELECT run_date, 'dim_order.time_id' AS column_name, count(*) FILTER (WHERE time_id IS NULL) AS nulls FROM cand GROUP BY run_date
 UNION ALL SELECT run_date, 'fact_order_items.order_id', count(*) FILTER (WHERE order_id IS NULL) FROM fact_order_items GROUP BY run_date
 UNION ALL SELECT run_date, 'fact_orders_time.time_id', count(*) FILTER (WHERE time_id IS NULL) FROM fact_orders_time GROUP BY run_date
@@ -89,7 +89,7 @@ SELECT run_date, count(*) AS rows,
 FROM staff_assignments GROUP BY run_date
 """
 
-_COUNTS = f"""
+COUNTS_CTE = f"""
 counts AS (
   SELECT run_date, 'bronze' AS layer, 'order_items' AS table_name, count(*) AS n FROM order_items GROUP BY run_date
   UNION ALL SELECT run_date, 'bronze', 'order_itemmeta', count(*) FROM order_itemmeta GROUP BY run_date
@@ -118,12 +118,12 @@ completeness AS (
 """
 
 TABLE_COMPLETENESS_SQL = f"""
-WITH {_TABLES}, {_COUNTS}
+WITH {TABLES_CTE}, {COUNTS_CTE}
 SELECT * FROM completeness
 """
 
 RUN_VERDICT_SQL = f"""
-WITH {_TABLES}, {_COUNTS}, o AS ({_ORPHANS}),
+WITH {TABLES_CTE}, {COUNTS_CTE}, o AS ({ORPHANS_SQL}),
 lay AS (SELECT run_date, bool_and(passed) FILTER (WHERE layer = 'bronze') AS bronze_ok,
                bool_and(passed) FILTER (WHERE layer = 'silver') AS silver_ok,
                bool_and(passed) FILTER (WHERE layer = 'gold') AS gold_ok FROM completeness GROUP BY run_date),
@@ -134,7 +134,7 @@ FROM lay JOIN aud USING (run_date)
 """
 
 LINE_RULES_SQL = f"""
-WITH {_TABLES},
+WITH {TABLES_CTE},
 f AS (SELECT *, count(*) OVER (PARTITION BY run_date, order_item_id) AS k FROM fact_order_items)
 SELECT run_date, 'unique_order_item_id' AS rule, count(*) FILTER (WHERE k > 1) AS failing, count(*) AS checked FROM f GROUP BY run_date
 UNION ALL SELECT run_date, 'quantity_at_least_1', count(*) FILTER (WHERE quantity < 1), count(*) FROM f GROUP BY run_date
@@ -143,7 +143,7 @@ UNION ALL SELECT run_date, 'product_id_present', count(*) FILTER (WHERE product_
 """
 
 STAFF_RULES_SQL = f"""
-WITH {_TABLES},
+WITH {TABLES_CTE},
 s AS (SELECT *, count(*) OVER (PARTITION BY run_date, order_id, staff_id) AS k FROM silver_staff_assignment)
 SELECT run_date, 'staff_id_present' AS rule, count(*) FILTER (WHERE staff_id IS NULL) AS failing, count(*) AS checked FROM s GROUP BY run_date
 UNION ALL SELECT run_date, 'order_id_present', count(*) FILTER (WHERE order_id IS NULL), count(*) FROM s GROUP BY run_date
@@ -155,7 +155,7 @@ UNION ALL SELECT run_date, 'staff_name_not_empty', count(*) FILTER (WHERE staff_
 """
 
 TIME_RULES_SQL = f"""
-WITH {_TABLES},
+WITH {TABLES_CTE},
 t AS (SELECT *, count(*) OVER (PARTITION BY run_date, time_id) AS k FROM dim_time),
 o AS (SELECT *, count(*) OVER (PARTITION BY run_date, order_id) AS k FROM dim_order)
 SELECT run_date, 'unique_time_id' AS rule, count(*) FILTER (WHERE k > 1) AS failing, count(*) AS checked FROM t GROUP BY run_date
@@ -167,7 +167,7 @@ UNION ALL SELECT run_date, 'order_time_id_matches', count(*) FILTER (WHERE time_
 """
 
 DIM_ORDER_TIME_AUDIT_SQL = f"""
-WITH {_TABLES}
+WITH {TABLES_CTE}
 SELECT p.run_date,
   (SELECT count(*) FROM dim_order o WHERE o.run_date = p.run_date) AS orders,
   (SELECT count(*) FROM dim_order o WHERE o.run_date = p.run_date
@@ -176,7 +176,7 @@ FROM passed p
 """
 
 ASSIGNMENT_HOURS_OUTSIDE_ORDERS_SQL = f"""
-WITH {_TABLES}
+WITH {TABLES_CTE}
 SELECT run_date,
   count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_time_orders_only t WHERE t.run_date = f.run_date AND t.time_id = f.assignment_time_id)) AS orphans,
   count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_time t WHERE t.run_date = f.run_date AND t.time_id = f.assignment_time_id)) AS orphans_full

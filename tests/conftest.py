@@ -31,6 +31,7 @@ def spark() -> SparkSession:
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
         .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()
     )
