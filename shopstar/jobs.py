@@ -14,7 +14,7 @@ from shopstar.functions.numbers import as_long, parse_amount, parse_integer
 from shopstar.functions.text import clean_text, split_descriptor, title_case
 from shopstar.plans import audit, current, gold, reports, silver
 from shopstar.plans.model import StarSchema, schema_from_feeds
-from shopstar.plans import daily
+from shopstar.plans import baskets, daily, forecast, sketches
 from shopstar.session import new_workspace
 from shopstar.sources import manifest
 from shopstar.sources.snapshots import Lake
@@ -335,3 +335,39 @@ def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, new_workspace(spark, "backfill"))
     daily.backfill(spark, lake, feeds, dates[0], dates[-1])
     return daily.backfill_summary(lake, dates)
+
+
+# ---------------------------------------------------------------- baskets, sketches, forecasts
+
+def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.basket_pairs(_lines(spark, data_dir))
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(_lines(spark, data_dir))
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.association_rules(_lines(spark, data_dir))
+
+
+def approx_distinct_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_products_per_store(_lines(spark, data_dir), _orders(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_order_value_quantiles(_orders(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_products(_lines(spark, data_dir))
+
+
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue forecast per store; the fitted model is saved under the checkpoint root."""
+    model_path = new_workspace(spark, "sales-forecast-model")
+    return forecast.sales_forecast(_orders(spark, data_dir), model_path=model_path)
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.product_demand_forecast(_lines(spark, data_dir), _orders(spark, data_dir))
