@@ -15,6 +15,13 @@ WHITESPACE_RUN = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 )
 
+# The same characters, one by one, for a character-by-character translation.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Separator between the name, colour and size of a product line descriptor.
 DESCRIPTOR_SEPARATOR = " - "
 
@@ -24,8 +31,15 @@ def _col(c) -> Column:
 
 
 def clean_text(c) -> Column:
-    """Collapse every whitespace run to one space and trim; null stays null, blank gives ''."""
-    return F.trim(F.regexp_replace(_col(c).cast("string"), WHITESPACE_RUN, " "))
+    """Collapse every whitespace run to one space and trim; null stays null, blank gives ''.
+
+    Every whitespace character is first mapped to a space by a character translation
+    (a lookup, no regular expression); runs of spaces are collapsed only in the values
+    that contain one, so clean values pass through with two cheap scans.
+    """
+    spaced = F.translate(_col(c).cast("string"), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    collapsed = F.when(spaced.contains("  "), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
+    return F.trim(collapsed)
 
 
 def split_descriptor(c) -> tuple[Column, Column, Column]:

@@ -371,3 +371,8 @@ def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.product_demand_forecast(_lines(spark, data_dir), _orders(spark, data_dir))
+
+
+def stock_restock_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Feeds(spark, data_dir)
+    return forecast.stock_restock_forecast(f.items, f.meta)

@@ -64,13 +64,15 @@ def build_dates(
     feeds: Mapping[str, DataFrame],
     dates: Sequence,
     on_written: Callable[[str, str], None] | None = None,
+    write_bronze: bool = True,
 ) -> list[tuple]:
     """Build every layer for ``dates`` and return (run_date, table_name, written, row_count).
 
     ``feeds`` maps each Bronze dataset name (``order_items``, ``order_itemmeta``,
     ``orders_with_staff_assignment``, ``post_with_hours``) to its rows with ``run_date``
     and ``line_no``.  ``on_written(layer, table)`` is called after each table write, for
-    progress reporting.
+    progress reporting.  With ``write_bronze`` off, ``feeds`` are taken to be the lake's
+    own Bronze tables (already ingested) and are not copied again.
     """
     dates = sorted({parse_run_date(d) for d in dates})
     run_id = uuid.uuid4().hex
@@ -81,8 +83,9 @@ def build_dates(
         if on_written is not None:
             on_written(layer, table)
 
-    for ds in BRONZE_DATASETS:
-        written("bronze", ds, bronze_rows(feeds[ds]))
+    if write_bronze:
+        for ds in BRONZE_DATASETS:
+            written("bronze", ds, bronze_rows(feeds[ds]))
     bronze = {ds: lake.read("bronze", ds, dates) for ds in BRONZE_DATASETS}
 
     staff_in, agreement = silver.observe_id_agreement(bronze["orders_with_staff_assignment"])
@@ -181,6 +184,7 @@ def backfill(
     batch_days: int | None = None,
     resume: bool = False,
     on_written: Callable[[str, str], None] | None = None,
+    write_bronze: bool = True,
 ) -> list[dt.date]:
     """Rebuild every date of [first, last], each date from its own rows only.
 
@@ -196,7 +200,7 @@ def backfill(
         todo = [d for d in todo if d not in done]
     size = batch_days or max(1, len(todo))
     for i in range(0, len(todo), size):
-        build_dates(spark, lake, feeds, todo[i : i + size], on_written=on_written)
+        build_dates(spark, lake, feeds, todo[i : i + size], on_written=on_written, write_bronze=write_bronze)
     return todo
 
 

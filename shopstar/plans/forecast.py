@@ -153,3 +153,93 @@ def product_demand_forecast(
     )
     rank = F.row_number().over(Window.orderBy(F.col("forecast_units").desc(), F.col("product_id")))
     return scored.withColumn("rank", rank.cast("long"))
+
+
+def line_sale_weeks(items: DataFrame, meta: DataFrame) -> DataFrame:
+    """Current product lines with their units and the week their line was first exported.
+
+    Only the two line feeds are used: a line's first export date stands in for its sale
+    date (lines are exported on the day of their order, some a few days late).
+    """
+    from shopstar.plans.current import current_line_meta
+
+    first_seen = (
+        items.where((F.col("order_item_type") == "line_item") & F.col("order_item_id").isNotNull())
+        .groupBy(F.col("order_item_id").cast("long").alias("order_item_id"))
+        .agg(F.min("run_date").alias("first_export"))
+    )
+    units = current_line_meta(meta).where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
+    return first_seen.join(units, "order_item_id").select(
+        "product_id", "quantity", week_start("first_export").alias("wk")
+    )
+
+
+def stock_restock_forecast(
+    items: DataFrame,
+    meta: DataFrame,
+    lead_weeks: int = 2,
+    recent_weeks: int = 2,
+    baseline_weeks: int = 8,
+    trend_weeks: int = 12,
+    surge: float = 1.25,
+    stockout: float = 1.5,
+) -> DataFrame:
+    """Products to restock first, from the trend of their weekly units.
+
+    Per product: the mean weekly units of the last ``recent_weeks`` weeks, of the
+    ``baseline_weeks`` weeks before them, and a least-squares slope over the last
+    ``trend_weeks`` weeks.  The units expected over the next ``lead_weeks`` weeks project
+    the recent level along the slope (floored at zero).  ``restock`` is set when that
+    demand is at least ``surge`` times the baseline demand over the same number of weeks
+    (or there was no baseline demand), ``stockout_risk`` when the recent level is at least
+    ``stockout`` times the baseline level.  Without stock levels this ranks demand
+    pressure, not stock on hand.
+    """
+    dated = line_sale_weeks(items, meta)
+    span = dated.agg(F.max("wk").alias("w1"))
+    weekly = _one_row_join(dated.groupBy("product_id", "wk").agg(F.sum("quantity").alias("y")), span).withColumn(
+        "age", (F.datediff("w1", "wk") / 7).cast("long")
+    )
+    n = float(trend_weeks)
+    sx = n * (n - 1) / 2
+    sxx = (n - 1) * n * (2 * n - 1) / 6
+    x = F.lit(trend_weeks - 1) - F.col("age")
+    in_trend = F.col("age") < trend_weeks
+    per = weekly.groupBy("product_id").agg(
+        F.sum(F.when(in_trend, F.col("y")).otherwise(0)).cast("double").alias("sy"),
+        F.sum(F.when(in_trend, x * F.col("y")).otherwise(0)).cast("double").alias("sxy"),
+        F.sum(F.when(F.col("age") < recent_weeks, F.col("y")).otherwise(0)).cast("double").alias("recent_units"),
+        F.sum(
+            F.when((F.col("age") >= recent_weeks) & (F.col("age") < recent_weeks + baseline_weeks), F.col("y")).otherwise(0)
+        ).cast("double").alias("baseline_units"),
+    )
+    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
+    recent = F.col("recent_units") / recent_weeks
+    baseline = F.col("baseline_units") / baseline_weeks
+    centre = (recent_weeks - 1) / 2.0
+    lead = None
+    for h in range(1, lead_weeks + 1):
+        step = F.greatest(recent + slope * F.lit(centre + h), F.lit(0.0))
+        lead = step if lead is None else lead + step
+    scored = per.select(
+        "product_id",
+        baseline.alias("baseline_weekly_units"),
+        recent.alias("recent_weekly_units"),
+        slope.alias("weekly_trend"),
+        lead.alias("forecast_units_lead_time"),
+    ).withColumn(
+        "demand_ratio",
+        F.when(F.col("baseline_weekly_units") > 0, F.col("forecast_units_lead_time") / (F.col("baseline_weekly_units") * lead_weeks)),
+    )
+    flagged = scored.withColumn(
+        "restock",
+        (F.col("forecast_units_lead_time") > 0)
+        & F.coalesce(F.col("demand_ratio") >= surge, F.col("baseline_weekly_units") == 0),
+    ).withColumn(
+        "stockout_risk",
+        (F.col("recent_weekly_units") > 0) & (F.col("recent_weekly_units") >= F.col("baseline_weekly_units") * stockout),
+    )
+    order = Window.orderBy(
+        F.col("restock").desc(), F.col("stockout_risk").desc(), F.col("forecast_units_lead_time").desc(), F.col("product_id")
+    )
+    return flagged.withColumn("priority", F.row_number().over(order).cast("long"))

@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopstar.functions.calendar import hour_bucket, month_start, week_start, weekday_name
+from shopstar.functions.measures import MONEY, money_sum
 from shopstar.functions.text import clean_text, split_descriptor
 
 
 def _revenue(col: str = "total_value"):
-    """Sum of non-null values, 0 when there are none."""
-    return F.coalesce(F.sum(col), F.lit(0.0))
+    """Exact sum of non-null amounts as a double, 0 when there are none."""
+    return F.coalesce(money_sum(col).cast("double"), F.lit(0.0))
+
+
+def _revenue_exact(col: str = "total_value"):
+    """Exact sum of non-null amounts as a decimal, 0 when there are none (for re-summing)."""
+    return F.coalesce(money_sum(col), F.lit(0).cast(MONEY))
 
 
 def _with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
@@ -39,7 +45,7 @@ def _global_rank(df: DataFrame, *order) -> DataFrame:
 def store_revenue(orders: DataFrame) -> DataFrame:
     """Order count and revenue per store (null store as one group), ranked by revenue."""
     per_store = orders.groupBy("store_name").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total_value").alias("revenue")
+        F.count(F.lit(1)).alias("orders"), money_sum("total_value").cast("double").alias("revenue")
     )
     return _global_rank(per_store, F.col("revenue").desc_nulls_last(), F.col("store_name").asc_nulls_first())
 
@@ -83,11 +89,11 @@ def weekday_profile(orders: DataFrame) -> DataFrame:
     per_day = (
         orders.where(F.col("order_timestamp").isNotNull())
         .groupBy(F.col("order_timestamp").cast("date").alias("d"))
-        .agg(F.count(F.lit(1)).alias("orders"), _revenue().alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("orders"), _revenue_exact().alias("revenue"))
     )
     span = per_day.agg(F.min("d").alias("first"), F.max("d").alias("last"))
     per_weekday = per_day.groupBy(F.weekday("d").cast("long").alias("order_weekday")).agg(
-        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+        F.sum("orders").alias("orders"), F.sum("revenue").cast("double").alias("revenue")
     )
     total_days = F.datediff("last", "first") + 1
     offset = F.pmod(F.col("order_weekday") - F.weekday("first"), F.lit(7))
@@ -156,7 +162,7 @@ def sales_by_period(orders: DataFrame) -> DataFrame:
         .groupBy(F.col("order_timestamp").cast("date").alias("d"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            _revenue().alias("revenue"),
+            _revenue_exact().alias("revenue"),
             F.coalesce(F.sum("num_items"), F.lit(0)).alias("items"),
         )
     )
@@ -172,7 +178,7 @@ def sales_by_period(orders: DataFrame) -> DataFrame:
         .groupBy("g.grain", "g.period_start")
         .agg(
             F.sum("orders").cast("long").alias("orders"),
-            F.sum("revenue").alias("revenue"),
+            F.sum("revenue").cast("double").alias("revenue"),
             F.sum("items").cast("long").alias("items"),
         )
     )
@@ -185,7 +191,7 @@ def average_order_value(orders: DataFrame) -> DataFrame:
     )
     rolled = valued.rollup("month", "store_name").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum("total_value").alias("revenue"),
+        money_sum("total_value").cast("double").alias("revenue"),
         F.grouping("store_name").alias("g_store"),
         F.grouping("month").alias("g_month"),
     )
@@ -261,12 +267,15 @@ def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def product_mix_by_store(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Units, revenue and revenue share of each product within each store."""
     per = lines_with_orders(lines, orders).groupBy("store_name", "product_id").agg(
-        F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue")
+        F.sum("quantity").alias("units"), money_sum("line_total").alias("revenue")
     )
     store_total = F.sum("revenue").over(Window.partitionBy("store_name"))
     return per.select(
-        "store_name", "product_id", "units", "revenue",
-        F.when(store_total != 0, F.col("revenue") / store_total).alias("share"),
+        "store_name",
+        "product_id",
+        "units",
+        F.col("revenue").cast("double").alias("revenue"),
+        F.when(store_total != 0, F.col("revenue").cast("double") / store_total.cast("double")).alias("share"),
     )
 
 

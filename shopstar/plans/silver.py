@@ -82,13 +82,15 @@ def silver_order_itemmeta(meta: DataFrame) -> DataFrame:
     number and ends as null.
     """
     require_columns(meta, (*POSITION, "order_item_id", "meta_key", "meta_value"), "order_itemmeta")
-    cleaned = meta.select(
+    present = meta.where(F.col("order_item_id").isNotNull() & F.col("meta_value").isNotNull())
+    keyed = present.select(
         "run_date",
         "line_no",
         as_long(meta, "order_item_id").alias("order_item_id"),
         clean_text(_text(meta, "meta_key")).alias("meta_key"),
-        clean_text(_text(meta, "meta_value")).alias("meta_value"),
-    ).where(F.col("order_item_id").isNotNull() & F.col("meta_value").isNotNull())
+        "meta_value",
+    ).where(F.col("meta_key").isin(list(ITEMMETA_COLUMNS)))
+    cleaned = keyed.withColumn("meta_value", clean_text(_text(meta, "meta_value")))
     wide = pivot_latest(
         cleaned, ["run_date", "order_item_id"], "meta_key", "meta_value", F.col("line_no"), ITEMMETA_COLUMNS
     )
@@ -143,7 +145,11 @@ def observe_id_agreement(staff: DataFrame) -> tuple[DataFrame, Observation]:
 
 def warn_id_agreement(obs: Observation) -> dict:
     """Log a warning when the observed order id copies disagree; returns the counts."""
-    metrics = obs.get
+    try:
+        metrics = obs.get
+    except Exception:  # the observed plan produced no metrics (for example, no rows were written)
+        log.info("order id agreement: no metrics observed")
+        return {}
     bad = {k: v for k, v in metrics.items() if k != "rows" and v}
     if bad:
         log.warning("order id copies disagree with order_id: %s (of %s rows)", bad, metrics.get("rows"))

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shopstar.functions.calendar import hour_key, parse_wall_clock
+from shopstar.functions.measures import MONEY, money_sum
 from shopstar.functions.numbers import parse_amount, parse_integer
 from shopstar.functions.text import clean_text
 from shopstar.operators.dedup import pick_row
@@ -56,7 +57,7 @@ def hourly_delta(firsts: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.coalesce(F.sum("num_items"), F.lit(0)).cast("long").alias("items"),
-            F.coalesce(F.sum("total_value"), F.lit(0.0)).alias("revenue"),
+            F.coalesce(money_sum("total_value"), F.lit(0).cast(MONEY)).alias("revenue"),
         )
     )
 
@@ -68,7 +69,7 @@ def store_day_delta(firsts: DataFrame) -> DataFrame:
         .groupBy("store_name", F.col("order_timestamp").cast("date").alias("order_date"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.coalesce(F.sum("total_value"), F.lit(0.0)).alias("revenue"),
+            F.coalesce(money_sum("total_value"), F.lit(0).cast(MONEY)).alias("revenue"),
         )
     )
 
@@ -136,7 +137,9 @@ class FirstArrivalTables:
             delta = delta_of(new)
             previous = self.latest(name, before=batch_id)
             merged = delta if previous is None else previous.unionByName(delta)
-            sums = [F.sum(c).alias(c) for c in delta.columns if c not in keys]
+            sums = [
+                (F.sum(c).cast(MONEY) if c == "revenue" else F.sum(c)).alias(c) for c in delta.columns if c not in keys
+            ]
             self._write(merged.groupBy(*keys).agg(*sums), name, batch_id)
 
 
@@ -165,14 +168,14 @@ def start_first_arrival_counts(
 def hourly_orders(tables: FirstArrivalTables) -> DataFrame:
     """The current hourly result: orders, items and revenue per hour key."""
     return tables.latest("hourly_orders").select(
-        "time_id", F.col("orders").cast("long"), F.col("items").cast("long"), "revenue"
+        "time_id", F.col("orders").cast("long"), F.col("items").cast("long"), F.col("revenue").cast("double")
     )
 
 
 def store_day_revenue(tables: FirstArrivalTables) -> DataFrame:
     """The current daily store result: orders and revenue per (store, order date)."""
     return tables.latest("store_day_revenue").select(
-        "store_name", "order_date", F.col("orders").cast("long"), "revenue"
+        "store_name", "order_date", F.col("orders").cast("long"), F.col("revenue").cast("double")
     )
 
 

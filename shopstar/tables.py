@@ -20,6 +20,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has task slots.
+
+    A feed stored as one large row group is read by a single task, which would then also
+    do all the per-row cleaning and the map side of every aggregation alone.  Such a scan
+    is redistributed round-robin over the available slots.  A large table already scans
+    in many partitions and is returned unchanged, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class Feeds:
     """Lazy handles on the feeds of one data folder."""
 
@@ -29,19 +43,19 @@ class Feeds:
 
     @property
     def posts(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "wp_posts")
+        return spread_small_scan(read_table(self.spark, self.data_dir, "wp_posts"))
 
     @property
     def staff(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "staff_assignments")
+        return spread_small_scan(read_table(self.spark, self.data_dir, "staff_assignments"))
 
     @property
     def items(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "order_items")
+        return spread_small_scan(read_table(self.spark, self.data_dir, "order_items"))
 
     @property
     def meta(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "order_itemmeta")
+        return spread_small_scan(read_table(self.spark, self.data_dir, "order_itemmeta"))
 
     @property
     def source_files(self) -> DataFrame:

@@ -20,7 +20,7 @@ def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, digits: int = 6):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -32,7 +32,7 @@ def _norm(v):
             return "nan"
         if abs(v) < 1e-9:
             return 0.0
-        return float(f"{v:.9g}")
+        return float(f"{v:.{digits}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, datetime.datetime):
@@ -45,7 +45,20 @@ def _key(row):
 
 
 def normalised_rows(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in row) for row in rows), key=_key)
+    """Rows sorted by a coarse (6 significant digit) key, values kept for a close comparison."""
+    return sorted((tuple(_norm(v, 15) for v in row) for row in rows), key=lambda r: _key(tuple(_norm(v) for v in r)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_match(actual: list[tuple], expected: list[tuple]) -> bool:
+    return len(actual) == len(expected) and all(_close(a, e) for a, e in zip(actual, expected))
 
 
 def assert_same(df: DataFrame, sql: str, data_dir: str, check_names: bool = True) -> int:
@@ -57,7 +70,7 @@ def assert_same(df: DataFrame, sql: str, data_dir: str, check_names: bool = True
     actual = normalised_rows(df.collect())
     if check_names:
         assert df.columns == expected_cols, f"columns differ: {df.columns} != {expected_cols}"
-    if actual != expected:
+    if not rows_match(actual, expected):
         missing = [r for r in expected if r not in set(actual)][:5]
         extra = [r for r in actual if r not in set(expected)][:5]
         raise AssertionError(

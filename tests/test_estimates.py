@@ -123,3 +123,35 @@ def test_product_demand_forecast_matches_closed_form(spark, odd_dir):
         assert out.loc[p, "weekly_trend"] == pytest.approx(slope, abs=1e-9)
         assert out.loc[p, "forecast_units"] == pytest.approx(forecast, abs=1e-9)
     assert sorted(out["rank"]) == list(range(1, len(out) + 1))
+
+
+def test_stock_restock_forecast_matches_closed_form(spark, odd_dir):
+    out = jobs.stock_restock_forecast(spark, odd_dir).toPandas().set_index("product_id")
+    con = duckdb_for(odd_dir)
+    rows = con.execute(
+        f"""
+    WITH first AS (SELECT order_item_id, min(run_date) AS d FROM order_items
+                   WHERE order_item_type = 'line_item' AND order_item_id IS NOT NULL GROUP BY 1),
+    m AS (SELECT order_item_id, product_id, quantity FROM ({CURRENT_LINES_DETAIL_SQL})
+          WHERE product_id IS NOT NULL AND quantity IS NOT NULL),
+    x AS (SELECT m.product_id, m.quantity, CAST(date_trunc('week', first.d) AS DATE) AS wk
+          FROM m JOIN first ON first.order_item_id = m.order_item_id)
+    SELECT product_id, CAST(date_diff('day', wk, (SELECT max(wk) FROM x)) / 7 AS BIGINT) AS age, sum(quantity)
+    FROM x GROUP BY 1, 2"""
+    ).fetchall()
+    series = {}
+    for p, age, y in rows:
+        series.setdefault(p, {})[age] = y
+    import numpy as np
+
+    assert set(out.index) == set(series)
+    for p, ages in series.items():
+        ys = np.array([ages.get(11 - k, 0) for k in range(12)], dtype=float)
+        slope = np.polyfit(np.arange(12), ys, 1)[0]
+        recent = (ages.get(0, 0) + ages.get(1, 0)) / 2
+        baseline = sum(ages.get(a, 0) for a in range(2, 10)) / 8
+        lead = sum(max(recent + slope * (0.5 + h), 0.0) for h in (1, 2))
+        assert out.loc[p, "forecast_units_lead_time"] == pytest.approx(lead, abs=1e-9)
+        restock = lead > 0 and (baseline == 0 or lead / (baseline * 2) >= 1.25)
+        assert bool(out.loc[p, "restock"]) == restock
+    assert sorted(out["priority"]) == list(range(1, len(out) + 1))

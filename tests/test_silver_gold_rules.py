@@ -116,7 +116,7 @@ def test_results_survive_repartitioning(spark, odd_dir):
     shuffled = StarSchema(
         f.posts.repartition(7), f.staff.repartition(5), f.items.repartition(3), f.meta.repartition(11)
     )
-    for name in ("dim_order", "dim_time", "dim_staff", "silver_order_itemmeta"):
+    for name in ("dim_order", "dim_time", "dim_staff", "silver_order_itemmeta", "fact_order_items"):
         assert normalised_rows(base.table(name).collect()) == normalised_rows(shuffled.table(name).collect())
 
 
