@@ -29,6 +29,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="shopstar")
     parser.add_argument("--lake", required=True, help="lake root folder")
     parser.add_argument("--files-per-date", type=int, default=1, help="output files per date and table")
+    parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
     sub = parser.add_subparsers(dest="command", required=True)
     ing = sub.add_parser("ingest")
     ing.add_argument("--source", required=True, help="root of the dated source folders")
@@ -41,7 +42,10 @@ def main(argv=None) -> None:
     back.add_argument("--resume", action="store_true")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"shopstar-{args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"shopstar-{args.command}")
+    if args.master:
+        builder = builder.master(args.master)
+    spark = builder.getOrCreate()
     lake = Lake(spark, args.lake, files_per_date=args.files_per_date)
     if args.command == "ingest":
         manifest = source_manifest(list_source_files(spark, args.source))

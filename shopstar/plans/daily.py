@@ -23,6 +23,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstar.operators.assertions import assert_unique
 from shopstar.plans import audit, gold, silver
 from shopstar.plans.model import BRONZE_DATASETS, GATED_TABLES, GOLD_TABLES, SILVER_TABLES, StarSchema
 from shopstar.sources.snapshots import Lake, date_range, parse_run_date
@@ -116,6 +117,7 @@ def build_dates(
     gate = spark.createDataFrame([(d, d not in failed) for d in dates], "run_date date, passed_gate boolean")
     written("audit", "order_gate", gate)
     written("gold", "dim_order", gated(candidates), sort_by=("order_id",))
+    assert_unique(lake.read("gold", "dim_order", dates), ["run_date", "order_id"], "dim_order")
     written(
         "gold", "fact_order_items", gated(gold.fact_order_items(s["silver_order_items"], s["silver_order_itemmeta"]))
     )

@@ -141,3 +141,17 @@ def test_staff_hours_close_assignment_orphans(spark, odd_dir):
     for r in out:
         assert r["orphans_full"] == nulls.get(r["run_date"], 0)
         assert r["orphans"] >= r["orphans_full"]
+
+
+def test_raising_checks(spark):
+    from shopstar.operators.assertions import assert_in_range, assert_not_null, assert_unique
+
+    df = spark.createDataFrame([(None, 1.0), (None, float("nan")), (2, None), (3, 5.0)], "k long, v double")
+    with pytest.raises(ValueError, match="repeated"):
+        assert_unique(df, ["k"])
+    assert_unique(df.where("k is not null"), ["k"])
+    assert_in_range(df, "v", 1, 5)
+    with pytest.raises(ValueError, match="outside"):
+        assert_in_range(df, "v", 2, 5)
+    with pytest.raises(ValueError, match="null"):
+        assert_not_null(df, "k")
