@@ -1,4 +1,5 @@
-"""Command line: ``spark-submit -m shopstar <command> ...`` or ``python -m shopstar <command> ...``.
+"""Command line: ``spark-submit shopstar/__main__.py --lake ROOT <command> ...`` on a cluster, or
+``python -m shopstar --master local[8] --lake ROOT <command> ...`` on one machine.
 
 Commands
 --------

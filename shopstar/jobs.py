@@ -18,7 +18,7 @@ from shopstar.plans import baskets, daily, forecast, sketches
 from shopstar.session import new_workspace
 from shopstar.sources import manifest
 from shopstar.sources.snapshots import Lake
-from shopstar.tables import Feeds
+from shopstar.tables import Feeds, read_table
 
 
 # ---------------------------------------------------------------- Silver
@@ -221,7 +221,15 @@ def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- audits
 
 def _model(spark: SparkSession, data_dir: str) -> StarSchema:
-    return schema_from_feeds(Feeds(spark, data_dir))
+    """The star schema of a data folder.
+
+    When the largest feed spans many scan partitions (a large input), every table a
+    report touches is computed once and stored under the checkpoint folder; for small
+    inputs recomputing a table in each branch is cheaper than writing it.
+    """
+    scan_partitions = read_table(spark, data_dir, "order_itemmeta").rdd.getNumPartitions()
+    large = scan_partitions >= 4 * spark.sparkContext.defaultParallelism
+    return schema_from_feeds(Feeds(spark, data_dir), materialize=large)
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstar.operators.scalars import with_global
+
 
 def basket_items(lines: DataFrame) -> DataFrame:
     """Distinct (order_id, product_id) pairs of current lines with both ids present."""
@@ -40,7 +42,7 @@ def basket_pairs(lines: DataFrame) -> DataFrame:
     total = items.agg(F.count_distinct("order_id").alias("n"))
     with_a = counts.join(per_product.select(F.col("product_id").alias("product_a"), F.col("baskets").alias("na")), "product_a")
     with_b = with_a.join(per_product.select(F.col("product_id").alias("product_b"), F.col("baskets").alias("nb")), "product_b")
-    full = with_b.join(F.broadcast(total.withColumn("_one", F.lit(1))), F.lit(1) == F.col("_one"))
+    full = with_global(with_b, total)
     n = F.col("n").cast("double")
     return full.select(
         "product_a",

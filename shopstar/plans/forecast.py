@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopstar.functions.calendar import week_start
+from shopstar.operators.scalars import with_global
 from shopstar.plans.reports import lines_with_orders
 
 # Candidate daily-revenue predictors: (name, weekday-specific?, statistic, days of history).
@@ -28,27 +29,26 @@ METHODS = [
 ]
 
 
-def _one_row_join(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    return df.join(F.broadcast(scalars.withColumn("_one", F.lit(1))), F.lit(1) == F.col("_one")).drop("_one")
-
-
 def daily_store_grid(orders: DataFrame) -> DataFrame:
-    """Revenue per store and calendar day from the first to the last order day, zeros filled.
+    """Revenue and orders per store and calendar day from the first to the last order day.
 
-    Rows: stores x days (a small grid); days without orders get revenue 0.
+    Rows: stores x days (a small grid); days without orders get zeros.
     """
     valid = orders.where(F.col("order_timestamp").isNotNull() & F.col("store_name").isNotNull())
     daily = valid.groupBy("store_name", F.col("order_timestamp").cast("date").alias("d")).agg(
-        F.coalesce(F.sum("total_value"), F.lit(0.0)).alias("revenue")
+        F.coalesce(F.sum("total_value"), F.lit(0.0)).alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
     span = daily.agg(F.min("d").alias("first"), F.max("d").alias("last"))
     days = span.select(F.explode(F.sequence("first", "last")).alias("d"))
     stores = daily.select("store_name").distinct()
-    grid = _one_row_join(stores, days.agg(F.collect_list("d").alias("days"))).select(
+    grid = with_global(stores, days.agg(F.collect_list("d").alias("days"))).select(
         "store_name", F.explode("days").alias("d")
     )
     return grid.join(daily, ["store_name", "d"], "left").select(
-        "store_name", "d", F.coalesce("revenue", F.lit(0.0)).alias("revenue")
+        "store_name",
+        "d",
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        F.coalesce("orders", F.lit(0)).alias("orders"),
     )
 
 
@@ -77,11 +77,12 @@ def sales_forecast(orders: DataFrame, horizon_days: int = 14, model_path: str |
     """
     grid = daily_store_grid(orders)
     last = grid.agg(F.max("d").alias("last"))
-    marked = _one_row_join(grid, last).withColumn("cutoff", F.date_sub("last", horizon_days - 1))
+    marked = with_global(grid, last).withColumn("cutoff", F.date_sub("last", horizon_days - 1))
     train = marked.where(F.col("d") < F.col("cutoff"))
+    cutoff = last.select(F.date_sub("last", horizon_days - 1).alias("cutoff"))
     trained_stores = (
-        orders.where(F.col("order_timestamp").isNotNull() & F.col("store_name").isNotNull())
-        .join(F.broadcast(marked.select("cutoff").limit(1)), F.col("order_timestamp").cast("date") < F.col("cutoff"))
+        with_global(grid.where(F.col("orders") > 0).select("store_name", "d"), cutoff)
+        .where(F.col("d") < F.col("cutoff"))
         .select("store_name")
         .distinct()
     )
@@ -129,7 +130,7 @@ def product_demand_forecast(
         .select("product_id", "quantity", week_start(F.col("order_timestamp").cast("date")).alias("wk"))
     )
     span = dated.agg(F.max("wk").alias("w1"))
-    weekly = _one_row_join(dated.groupBy("product_id", "wk").agg(F.sum("quantity").alias("y")), span).withColumn(
+    weekly = with_global(dated.groupBy("product_id", "wk").agg(F.sum("quantity").alias("y")), span).withColumn(
         "age", (F.datediff("w1", "wk") / 7).cast("long")
     )
     recent = weekly.where(F.col("age") < trend_weeks).withColumn("x", F.lit(trend_weeks - 1) - F.col("age"))
@@ -197,7 +198,7 @@ def stock_restock_forecast(
     """
     dated = line_sale_weeks(items, meta)
     span = dated.agg(F.max("wk").alias("w1"))
-    weekly = _one_row_join(dated.groupBy("product_id", "wk").agg(F.sum("quantity").alias("y")), span).withColumn(
+    weekly = with_global(dated.groupBy("product_id", "wk").agg(F.sum("quantity").alias("y")), span).withColumn(
         "age", (F.datediff("w1", "wk") / 7).cast("long")
     )
     n = float(trend_weeks)

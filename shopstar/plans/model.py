@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.plans import gold, silver
+from shopstar.session import new_workspace
 
 # The audited relationships: label, fact table, fact key, dimension table, dimension key.
 RELATIONSHIPS = [
@@ -51,30 +52,44 @@ class StarSchema:
     staff: DataFrame
     items: DataFrame
     meta: DataFrame
+    materialize: bool = False
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """With ``materialize``, compute a table once into a table under the checkpoint folder.
+
+        Reports that read one table from several branches then scan the stored rows
+        instead of recomputing them, and the stored copy survives the loss of executors.
+        """
+        if not self.materialize:
+            return df
+        spark = df.sparkSession
+        path = new_workspace(spark, "star-table")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
 
     @cached_property
     def silver_posts(self) -> DataFrame:
-        return silver.silver_posts(self.posts)
+        return self._keep(silver.silver_posts(self.posts))
 
     @cached_property
     def silver_staff_assignment(self) -> DataFrame:
-        return silver.silver_staff_assignment(self.staff)
+        return self._keep(silver.silver_staff_assignment(self.staff))
 
     @cached_property
     def silver_order_items(self) -> DataFrame:
-        return silver.silver_order_items(self.items)
+        return self._keep(silver.silver_order_items(self.items))
 
     @cached_property
     def silver_order_itemmeta(self) -> DataFrame:
-        return silver.silver_order_itemmeta(self.meta)
+        return self._keep(silver.silver_order_itemmeta(self.meta))
 
     @cached_property
     def dim_order_candidates(self) -> DataFrame:
-        return gold.dim_order_candidates(self.silver_staff_assignment)
+        return self._keep(gold.dim_order_candidates(self.silver_staff_assignment))
 
     @cached_property
     def failed_dates(self) -> DataFrame:
-        return gold.failed_order_dates(self.dim_order_candidates)
+        return self._keep(gold.failed_order_dates(self.dim_order_candidates))
 
     @cached_property
     def dim_order(self) -> DataFrame:
@@ -82,27 +97,27 @@ class StarSchema:
 
     @cached_property
     def dim_time(self) -> DataFrame:
-        return gold.dim_time(self.silver_posts, self.silver_staff_assignment)
+        return self._keep(gold.dim_time(self.silver_posts, self.silver_staff_assignment))
 
     @cached_property
     def dim_time_orders_only(self) -> DataFrame:
-        return gold.dim_time(self.silver_posts)
+        return self._keep(gold.dim_time(self.silver_posts))
 
     @cached_property
     def dim_staff(self) -> DataFrame:
-        return gold.dim_staff(self.silver_staff_assignment)
+        return self._keep(gold.dim_staff(self.silver_staff_assignment))
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
-        return gold.fact_order_items(self.silver_order_items, self.silver_order_itemmeta)
+        return self._keep(gold.fact_order_items(self.silver_order_items, self.silver_order_itemmeta))
 
     @cached_property
     def fact_orders_time(self) -> DataFrame:
-        return gold.fact_orders_time(self.silver_posts)
+        return self._keep(gold.fact_orders_time(self.silver_posts))
 
     @cached_property
     def fact_staff_orders(self) -> DataFrame:
-        return gold.fact_staff_orders(self.silver_staff_assignment)
+        return self._keep(gold.fact_staff_orders(self.silver_staff_assignment))
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -117,7 +132,7 @@ class StarSchema:
         out = dates[0]
         for d in dates[1:]:
             out = out.unionByName(d)
-        return out.distinct()
+        return self._keep(out.distinct())
 
     @cached_property
     def passed_dates(self) -> DataFrame:
@@ -132,10 +147,7 @@ class StarSchema:
         return df
 
 
-def schema_from_feeds(feeds) -> StarSchema:
+def schema_from_feeds(feeds, materialize: bool = False) -> StarSchema:
     """A :class:`StarSchema` over a :class:`shopstar.tables.Feeds`."""
-    return StarSchema(posts=feeds.posts, staff=feeds.staff, items=feeds.items, meta=feeds.meta)
-
+    return StarSchema(posts=feeds.posts, staff=feeds.staff, items=feeds.items, meta=feeds.meta, materialize=materialize)
 
-def labelled(label: str, column: str = "relationship"):
-    return F.lit(label).alias(column)

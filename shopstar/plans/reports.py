@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from shopstar.functions.calendar import hour_bucket, month_start, week_start, weekday_name
 from shopstar.functions.measures import MONEY, money_sum
+from shopstar.operators.scalars import with_global
 from shopstar.functions.text import clean_text, split_descriptor
 
 
@@ -28,15 +29,6 @@ def _revenue_exact(col: str = "total_value"):
     return F.coalesce(money_sum(col), F.lit(0).cast(MONEY))
 
 
-def _with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row global aggregate to every row.
-
-    ``scalars`` is a global aggregate, so it has exactly one row; it is broadcast on a
-    constant key and the join never multiplies rows.
-    """
-    return df.join(F.broadcast(scalars.withColumn("_one", F.lit(1))), F.lit(1) == F.col("_one")).drop("_one")
-
-
 def _global_rank(df: DataFrame, *order) -> DataFrame:
     """Position 1..n over the whole (aggregated, small) DataFrame in the given order."""
     return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
@@ -71,7 +63,7 @@ def peak_hours(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), _revenue().alias("revenue")
     )
     total = per_hour.agg(F.sum("orders").alias("_all"))
-    return _with_scalars(per_hour, total).select(
+    return with_global(per_hour, total).select(
         "order_hour",
         hour_bucket("order_hour").alias("order_hour_bucket"),
         "orders",
@@ -98,7 +90,7 @@ def weekday_profile(orders: DataFrame) -> DataFrame:
     total_days = F.datediff("last", "first") + 1
     offset = F.pmod(F.col("order_weekday") - F.weekday("first"), F.lit(7))
     days = (F.floor(total_days / 7) + F.when(offset < total_days % 7, 1).otherwise(0)).cast("long")
-    return _with_scalars(per_weekday, span).select(
+    return with_global(per_weekday, span).select(
         "order_weekday",
         weekday_name("order_weekday").alias("order_weekday_name"),
         F.col("orders").cast("long").alias("orders"),
@@ -308,7 +300,7 @@ def product_trend(lines: DataFrame, orders: DataFrame) -> DataFrame:
     dated = _dated_units(lines, orders).withColumn("wk", week_start("d"))
     span = dated.agg(F.min("wk").alias("w0"), F.max("wk").alias("w1"))
     weekly = dated.groupBy("product_id", "wk").agg(F.sum("quantity").alias("y"))
-    with_idx = _with_scalars(weekly, span).withColumn("x", (F.datediff("wk", "w0") / 7).cast("long")).withColumn(
+    with_idx = with_global(weekly, span).withColumn("x", (F.datediff("wk", "w0") / 7).cast("long")).withColumn(
         "weeks", (F.datediff("w1", "w0") / 7 + 1).cast("long")
     )
     per = with_idx.groupBy("product_id").agg(
@@ -334,7 +326,7 @@ def seasonality_index(lines: DataFrame, orders: DataFrame) -> DataFrame:
     months = dated.agg(F.array_sort(F.collect_set("month")).alias("months"))
     per = dated.groupBy("product_id", "month").agg(F.sum("quantity").alias("units"))
     totals = per.groupBy("product_id").agg(F.sum("units").alias("total"))
-    grid = _with_scalars(totals, months).select(
+    grid = with_global(totals, months).select(
         "product_id", "total", F.size("months").alias("m"), F.explode("months").alias("month")
     )
     full = grid.join(per, ["product_id", "month"], "left").withColumn("units", F.coalesce("units", F.lit(0)).cast("long"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstar.operators.scalars import with_global
 from shopstar.plans.reports import lines_with_orders
 
 
@@ -41,7 +42,7 @@ def approx_top_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     sold = lines.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
     per = sold.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     total = per.agg(F.sum("units").alias("t"))
-    joined = per.join(F.broadcast(total.withColumn("_one", F.lit(1))), F.lit(1) == F.col("_one"))
+    joined = with_global(per, total)
     return joined.where(F.col("units") >= F.col("t") * share).select(
         "product_id", F.col("units").cast("double").alias("approx_units")
     )

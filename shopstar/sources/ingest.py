@@ -46,6 +46,19 @@ def read_dataset_files(spark: SparkSession, paths: list[str], multi_line: bool =
     return bronze, source_columns
 
 
+def ingest_file(spark: SparkSession, path: str, dataset: str, lake: Lake, multi_line: bool = True) -> int:
+    """Copy one dated CSV export into Bronze under ``dataset``, replacing that date.
+
+    The file's run date comes from its ``YYYY/MM/DD`` folders.  Returns the number of
+    source columns.
+    """
+    bronze, n_cols = read_dataset_files(spark, [path], multi_line)
+    day = bronze.select("run_date").limit(1).collect()
+    if day and day[0]["run_date"] is not None:
+        lake.write(bronze, "bronze", dataset, [day[0]["run_date"]])
+    return n_cols
+
+
 def ingest_selected(
     spark: SparkSession,
     manifest_rows: DataFrame,
