@@ -29,7 +29,9 @@ def _bronze_feeds(lake: Lake) -> dict:
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="shopstar")
     parser.add_argument("--lake", required=True, help="lake root folder")
-    parser.add_argument("--files-per-date", type=int, default=1, help="output files per date and table")
+    parser.add_argument(
+        "--files-per-date", type=int, default=None, help="fixed files per date and table (default: sized by the data)"
+    )
     parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
     sub = parser.add_subparsers(dest="command", required=True)
     ing = sub.add_parser("ingest")

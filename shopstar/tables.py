@@ -25,13 +25,17 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
     A feed stored as one large row group is read by a single task, which would then also
     do all the per-row cleaning and the map side of every aggregation alone.  Such a scan
-    is redistributed round-robin over the available slots.  A large table already scans
-    in many partitions and is returned unchanged, so no shuffle is added at scale.
+    is redistributed over the available slots by a hash of each row's file position
+    (deterministic, so a retried task sends every row to the same place without the
+    local sort a round-robin split needs).  A large table already scans in many
+    partitions and is returned unchanged, so no shuffle is added at scale.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    if "run_date" in df.columns and "line_no" in df.columns:
+        return df.repartition(slots, "run_date", "line_no")
+    return df.repartition(slots)
 
 
 class Feeds:
