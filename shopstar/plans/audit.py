@@ -198,17 +198,22 @@ def table_completeness(model: StarSchema) -> DataFrame:
 def verdict_from_reports(completeness: DataFrame, integrity: DataFrame) -> DataFrame:
     """The run verdict from a completeness report and an integrity summary.
 
-    A date absent from the integrity summary did not pass the order gate, so its audit
-    fails; a relationship whose dimension is missing shows up as orphans.
+    The audit passes when the date passed the order gate (it then has integrity rows),
+    every orphan count is zero, and each audited dimension (orders, hours, staff) has rows
+    that date: a relationship whose dimension is missing counts as failed.
     """
+    dims = [r[3] for r in RELATIONSHIPS]
     layers = completeness.groupBy("run_date").agg(
         F.bool_and(F.when(F.col("layer") == "bronze", F.col("passed"))).alias("bronze_ok"),
         F.bool_and(F.when(F.col("layer") == "silver", F.col("passed"))).alias("silver_ok"),
         F.bool_and(F.when(F.col("layer") == "gold", F.col("passed"))).alias("gold_ok"),
+        F.bool_and(
+            F.when((F.col("layer") == "gold") & F.col("table_name").isin(dims), F.col("passed"))
+        ).alias("_dims"),
     )
     clean = integrity.groupBy("run_date").agg(F.bool_and(F.col("orphans") == 0).alias("_clean"))
     joined = layers.join(clean, "run_date", "left")
-    audit_ok = F.coalesce(F.col("_clean"), F.lit(False))
+    audit_ok = F.coalesce(F.col("_clean"), F.lit(False)) & F.coalesce(F.col("_dims"), F.lit(False))
     return joined.select(
         "run_date",
         "bronze_ok",
@@ -370,6 +375,14 @@ def quarantine_reasons(staff: DataFrame) -> DataFrame:
     return tagged.select("run_date", "line_no", F.explode("reasons").alias("reason"), "order_id")
 
 
+def quarantine(staff: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw staff rows into the rows that can feed the star schema and the reasons of
+    the others (one row per row and reason); good rows pass on unchanged."""
+    reasons = quarantine_reasons(staff)
+    bad = reasons.select("run_date", "line_no").distinct()
+    return staff.join(bad, ["run_date", "line_no"], "left_anti").select(*staff.columns), reasons
+
+
 def late_arrivals(staff: DataFrame, items: DataFrame) -> DataFrame:
     """Days between an order and each staff row's export, and between an order's first
     staff export and each of its lines' exports."""

@@ -128,7 +128,10 @@ lay AS (SELECT run_date, bool_and(passed) FILTER (WHERE layer = 'bronze') AS bro
                bool_and(passed) FILTER (WHERE layer = 'silver') AS silver_ok,
                bool_and(passed) FILTER (WHERE layer = 'gold') AS gold_ok FROM completeness GROUP BY run_date),
 aud AS (SELECT run_date, run_date IN (SELECT run_date FROM passed)
-               AND NOT EXISTS (SELECT 1 FROM o WHERE o.run_date = dates.run_date) AS audit_ok FROM dates)
+               AND NOT EXISTS (SELECT 1 FROM o WHERE o.run_date = dates.run_date)
+               AND (SELECT bool_and(passed) FROM completeness c WHERE c.run_date = dates.run_date
+                    AND c.layer = 'gold' AND c.table_name IN ('dim_order', 'dim_time', 'dim_staff')) AS audit_ok
+        FROM dates)
 SELECT lay.run_date, bronze_ok, silver_ok, gold_ok, audit_ok, bronze_ok AND silver_ok AND gold_ok AND audit_ok AS passed
 FROM lay JOIN aud USING (run_date)
 """

@@ -166,3 +166,36 @@ def test_materialized_schema_gives_same_reports(spark, odd_dir):
     stored = StarSchema(f.posts, f.staff, f.items, f.meta, materialize=True)
     for report in (audit.integrity_summary, audit.table_completeness, audit.null_keys):
         assert normalised_rows(report(plain).collect()) == normalised_rows(report(stored).collect())
+
+
+def test_quarantine_passes_good_rows_on(spark, odd_dir):
+    from shopstar.tables import Feeds
+
+    staff = Feeds(spark, odd_dir).staff
+    kept, reasons = audit.quarantine(staff)
+    bad = {(r["run_date"], r["line_no"]) for r in reasons.select("run_date", "line_no").collect()}
+    good = {(r["run_date"], r["line_no"]) for r in kept.select("run_date", "line_no").collect()}
+    everything = {(r["run_date"], r["line_no"]) for r in staff.select("run_date", "line_no").collect()}
+    assert good | bad == everything and not good & bad
+    assert kept.columns == staff.columns
+
+
+def test_order_snapshot_merge_is_incremental(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from shopstar.plans import current
+    from shopstar.tables import Feeds
+    from tests.compare import normalised_rows
+
+    staff = Feeds(spark, odd_dir).staff
+    dates = sorted(r[0] for r in staff.select("run_date").distinct().collect())
+    cuts = [dates[0], dates[len(dates) // 3], dates[2 * len(dates) // 3], dates[-1]]
+    state = None
+    for lo, hi in zip(cuts, cuts[1:]):
+        chunk = staff.where((F.col("run_date") >= lo) & (F.col("run_date") <= hi))
+        state = current.merge_order_snapshot(state, chunk)
+    again = current.merge_order_snapshot(state, staff.where(F.col("run_date") == cuts[1]))
+    at_once = current.merge_order_state(current.order_snapshot_state(staff))
+    one_by_one = normalised_rows(current.current_orders_detail(state).collect())
+    assert one_by_one == normalised_rows(current.current_orders_detail(at_once).collect())
+    assert normalised_rows(current.current_orders_detail(again).collect()) == one_by_one
