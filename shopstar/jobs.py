@@ -18,7 +18,7 @@ from shopstar.plans import baskets, daily, forecast, sketches
 from shopstar.session import new_workspace
 from shopstar.sources import manifest
 from shopstar.sources.snapshots import Lake
-from shopstar.tables import Feeds, read_table
+from shopstar.tables import Feeds, read_table, scan_partitions, task_slots
 
 
 # ---------------------------------------------------------------- Silver
@@ -227,8 +227,9 @@ def _model(spark: SparkSession, data_dir: str) -> StarSchema:
     report touches is computed once and stored under the checkpoint folder; for small
     inputs recomputing a table in each branch is cheaper than writing it.
     """
-    scan_partitions = read_table(spark, data_dir, "order_itemmeta").rdd.getNumPartitions()
-    large = scan_partitions >= 4 * spark.sparkContext.defaultParallelism
+    meta = read_table(spark, data_dir, "order_itemmeta")
+    parts, slots = scan_partitions(meta), task_slots(meta)
+    large = parts is not None and slots is not None and parts >= 4 * slots
     return schema_from_feeds(Feeds(spark, data_dir), materialize=large)
 
 

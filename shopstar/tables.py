@@ -20,6 +20,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def scan_partitions(df: DataFrame) -> int | None:
+    """The number of partitions a DataFrame is computed in, when the session can tell."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (such as Spark Connect) cannot tell
+        return None
+
+
+def task_slots(df: DataFrame) -> int | None:
+    try:
+        return df.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext (such as Spark Connect)
+        return None
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the session has task slots.
 
@@ -30,8 +45,8 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     local sort a round-robin split needs).  A large table already scans in many
     partitions and is returned unchanged, so no shuffle is added at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    slots, parts = task_slots(df), scan_partitions(df)
+    if slots is None or parts is None or parts >= slots:
         return df
     if "run_date" in df.columns and "line_no" in df.columns:
         return df.repartition(slots, "run_date", "line_no")
