@@ -9,7 +9,8 @@ Order of work (per batch of dates): Bronze copies of the feeds; the four Silver
 ``dim_staff`` and ``dim_time``; the hour-key gate of ``dim_order``, evaluated on the
 written Silver before ``dim_order`` and the three facts are written (a failed date gets
 none of these four tables); the integrity audit, completeness report and verdict; and,
-last, the completion markers.  A batch that stops part-way leaves its dates unmarked, so a
+last, the completion markers.  Staff rows that cannot feed the star schema are listed
+with their reasons in the audit's quarantine table.  A batch that stops part-way leaves its dates unmarked, so a
 resumed backfill rebuilds exactly those dates from scratch and skips marked ones.
 """
 
@@ -135,6 +136,7 @@ def build_dates(
     written("audit", "integrity_summary", integrity)
     written("audit", "table_completeness", completeness)
     written("audit", "run_verdict", audit.verdict_from_reports(completeness, integrity))
+    written("audit", "quarantine", audit.quarantine_reasons(bronze["orders_with_staff_assignment"]))
     integrity.unpersist()
 
     lake.mark_complete(dates, run_id)

@@ -6,8 +6,9 @@ is its earliest row within the first micro-batch that contains it.  Each micro-b
 (``foreachBatch``):
 
 1. reduces its rows to the earliest row per order (an aggregation with map-side combine);
-2. drops orders already recorded by earlier batches (anti-join on the first-arrival
-   table) and writes the new first arrivals under the batch id;
+2. drops orders already recorded by earlier batches (the history rows of the batch's
+   orders, found by a semi-join, then an anti-join) and writes the new first arrivals
+   under the batch id;
 3. adds their contributions to the previous version of each result table and writes the
    next version under the batch id.
 
@@ -130,7 +131,12 @@ class FirstArrivalTables:
         )
         seen = self._before("first_arrivals", batch_id)
         if seen is not None:
-            earliest = earliest.join(seen.select("order_id"), "order_id", "left_anti")
+            # Only the history rows of this batch's orders matter: a semi-join against the
+            # batch's keys lets the planner broadcast the (smaller) batch side over the
+            # history scan instead of shuffling the whole history.
+            keys = earliest.select("order_id")
+            seen_here = seen.select("order_id").join(keys, "order_id", "left_semi")
+            earliest = earliest.join(seen_here, "order_id", "left_anti")
         self._write(earliest, "first_arrivals", batch_id)
         new = self._before("first_arrivals", batch_id + 1).where(F.col("batch_id") == batch_id)
         for name, (delta_of, keys) in RESULTS.items():
