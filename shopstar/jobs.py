@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions.calendar import calendar_columns, parse_wall_clock
-from shopstar.functions.numbers import as_long, parse_amount, parse_integer
+from shopstar.functions.numbers import as_long, parse_amount
 from shopstar.functions.text import clean_text, split_descriptor, title_case
 from shopstar.plans import audit, current, gold, reports, silver
 from shopstar.plans.model import StarSchema, schema_from_feeds
