@@ -32,6 +32,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     )
 
 
+def _plain(uri: str) -> str:
+    """A local ``file:`` URI as a plain path; other URIs unchanged (without a trailing slash)."""
+    if uri.startswith("file:"):
+        uri = "/" + uri[len("file:"):].lstrip("/")
+    return uri.rstrip("/")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -42,16 +49,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/")
+        return _plain(configured)
     current = spark.sparkContext.getCheckpointDir()
     if current:
-        return current.rstrip("/")
+        return _plain(current)
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="shopstar-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    try:
+        spark.conf.set("spark.checkpoint.dir", local)
+    except Exception:  # sessions that refuse runtime changes of core settings keep the context's folder
+        pass
+    return _plain(spark.sparkContext.getCheckpointDir() or local)
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
