@@ -33,7 +33,10 @@ def basket_pairs(lines: DataFrame) -> DataFrame:
     aggregates joined back (the total is one row).
     """
     items = basket_items(lines)
-    a, b = items.alias("a"), items.alias("b")
+    # Only baskets with two or more products can form a pair; the others skip the join.
+    multi = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2).select("order_id")
+    paired = items.join(multi, "order_id", "left_semi")
+    a, b = paired.alias("a"), paired.alias("b")
     pairs = a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.product_id") < F.col("b.product_id")))
     counts = pairs.groupBy(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b")).agg(
         F.count(F.lit(1)).alias("orders")
