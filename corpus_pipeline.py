@@ -50,11 +50,16 @@ STAGES = [
 ]
 
 
+def written(docs: DataFrame, name: str) -> DataFrame:
+    """The table as written to the shared folder and read again."""
+    path = shared_path(docs.sparkSession, name.replace(" ", "-"))
+    docs.write.parquet(path)
+    return docs.sparkSession.read.schema(docs.schema).parquet(path)
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each result is written to the shared folder and read again."""
+    """Apply the stages to ``documents``, writing and rereading the result of each."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        path = shared_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = written(stage(spark, docs, data_dir), name)
     return docs

@@ -109,8 +109,8 @@ def cluster(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.ndarray:
             corner = np.diag(table)
             gain = rows - f(corner + after) + columns - f(corner + before) + f(corner)
             gain += f(corner + after + before + own)
-            gain -= f(table.sum(axis=1) + after.sum() + own) - f(table.sum(axis=1))
-            gain -= f(table.sum(axis=0) + before.sum() + own) - f(table.sum(axis=0))
+            first, second = table.sum(axis=1) + before, table.sum(axis=0) + after
+            gain -= f(first + after.sum() + own) - f(first) + f(second + before.sum() + own) - f(second)
             new = int(np.argmax(gain))
             if gain[new] <= gain[old] + 1e-9:
                 new = old

@@ -23,7 +23,9 @@ KINDS = ("assign", "access", "hex")
 #: Strings that are judged by the character models: runs of key characters with a digit and a letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
 #: Mean log-likelihood ratio for each character pair from which a string is a secret.
-THRESHOLD = 0.7
+THRESHOLD = 0.4
+#: Added to every pair's count.
+UNSEEN = 0.1
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 
 
@@ -54,8 +56,7 @@ def pair_scores(docs: DataFrame) -> list[float]:
 
     ``docs`` has ``text`` and ``base`` (its spans).  The samples are all strings of the
     documents with a marked credential: the credentials' own strings, and the other strings of
-    four characters or more.  Every pair counts once more than it was seen, so without any
-    credential all ratios are near zero.
+    four characters or more.  A pair that neither sample holds says nothing, so without samples no string is random.
     """
     key = r"[A-Za-z0-9+/_=-]{4,}+"
     marked = docs.filter(F.size("base") > 0)
@@ -69,8 +70,9 @@ def pair_scores(docs: DataFrame) -> list[float]:
     counted = samples.select("secret", F.explode(_pairs(F.col("s"))).alias("pair")).groupBy("secret", "pair").count().collect()
     seen = {(r.secret, r.pair): r["count"] for r in counted}
     rows = {(kind, a): sum(seen.get((kind, a * size + b), 0) for b in range(size)) for kind in (True, False) for a in range(size)}
-    chance = lambda kind, pair: (seen.get((kind, pair), 0) + 1) / (rows[kind, pair // size] + size)
-    return [math.log(chance(True, p) / chance(False, p)) for p in range(size * size)]
+    chance = lambda kind, pair: (seen.get((kind, pair), 0) + UNSEEN) / (rows[kind, pair // size] + UNSEEN * size)
+    known = {pair for _, pair in seen}
+    return [math.log(chance(True, p) / chance(False, p)) if p in known else 0.0 for p in range(size * size)]
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -21,8 +21,9 @@ POSITIVES = 4_000
 UNLABELLED = 12_000
 #: Most words and word beginnings used as features.
 FEATURES = 256
-#: How much commoner than in unlabelled text a feature must be in positives.
-LIFT = 6.0
+#: A feature of toxic text only is 1 / prior times as common in positives as in unlabelled
+#: text; features must reach this share of that.
+PURITY = 0.6
 #: Letters of a word that count as its beginning.
 STEM = 4
 _PUNCTUATION = ".,;:!?\"'()[]{}<>*#&%$|-_/"
@@ -99,7 +100,7 @@ def train(positive: list[str | None], unlabelled: list[str | None], prior: float
 
     def gain(f: str) -> float:
         p, u = (in_marked[f] + 0.5) / (len(marked) + 1), (in_rest[f] + 0.5) / (len(rest) + 1)
-        return p * np.log(p / u) if p > LIFT * u else 0.0
+        return p * np.log(p / u) if p * prior > PURITY * u else 0.0
 
     gains = {f: g for f, n in in_marked.items() if n >= least and (g := gain(f)) > 0}
     names = sorted(gains, key=lambda f: (-gains[f], f))[:FEATURES]
