@@ -93,16 +93,18 @@ def train(positive: list[str | None], unlabelled: list[str | None], prior: float
     prior = float(np.clip(prior, 1e-3, 0.5))
     if not positive:
         return Model({}, float(np.log(prior / (1 - prior))))
-    marked, rest = [features(t) for t in positive], [features(t) for t in unlabelled]
-    in_marked = Counter(f for doc in marked for f in doc)
-    in_rest = Counter(f for doc in rest for f in doc if f in in_marked)
-    least = max(3, len(marked) // 50)
+    common = Counter(f for t in positive for f in features(t))
+    least = max(3, len(positive) // 50)
+    in_marked = {f: n for f, n in common.items() if n >= least}
+    del common
+    marked, rest = ([in_marked.keys() & features(t) for t in texts] for texts in (positive, unlabelled))
+    in_rest = Counter(f for doc in rest for f in doc)
 
     def gain(f: str) -> float:
         p, u = (in_marked[f] + 0.5) / (len(marked) + 1), (in_rest[f] + 0.5) / (len(rest) + 1)
         return p * np.log(p / u) if p * prior > PURITY * u else 0.0
 
-    gains = {f: g for f, n in in_marked.items() if n >= least and (g := gain(f)) > 0}
+    gains = {f: g for f in in_marked if (g := gain(f)) > 0}
     names = sorted(gains, key=lambda f: (-gains[f], f))[:FEATURES]
     present, other = _presence(marked, names), _presence(rest, names)
     weights, bias = fit_pu(present, other, prior)
