@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Most marked positives and unlabelled documents that the model is trained on.
-POSITIVES = 4_000
-UNLABELLED = 12_000
+POSITIVES = 2_000
+UNLABELLED = 6_000
 #: Most words and word beginnings used as features.
 FEATURES = 256
 #: A feature of toxic text only is 1 / prior times as common in positives as in unlabelled
