@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Accepted timestamp text: yyyy-MM-dd, optionally followed by ' ' or 'T', HH:mm:ss and
 # optional fractional seconds.  The cast then rejects dates and times that do not exist.
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 # Full English month names, January first.
 MONTH_NAMES = [

@@ -10,9 +10,9 @@ from shopstar.functions.text import clean_text
 
 # A signed decimal number once the separators are normalised: optional minus, digits,
 # optional point and digits.  Anything else (including '', 'inf', '1_0') is not an amount.
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A decimal number with an optional exponent, as integers are accepted ('7', '7.0', '1e3').
-_NUMBER_WITH_EXPONENT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER_WITH_EXPONENT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -38,7 +38,9 @@ def parse_integer(c) -> Column:
     """Text to a long when it is a whole decimal number (exponents allowed); else null."""
     text = _col(c)
     number = text.try_cast("decimal(38,18)")
-    return F.when(text.rlike(_NUMBER_WITH_EXPONENT) & (number == F.floor(number)), number.try_cast("long"))
+    # A tiny fraction is rounded away by the decimal, but not by the double.
+    whole = (number == F.floor(number)) & (text.try_cast("double") == number.cast("double"))
+    return F.when(text.rlike(_NUMBER_WITH_EXPONENT) & whole, number.try_cast("long"))
 
 
 def as_long(df: DataFrame, name: str) -> Column:

@@ -18,7 +18,7 @@ from shopstar.plans import baskets, daily, forecast, sketches
 from shopstar.session import new_workspace
 from shopstar.sources import manifest
 from shopstar.sources.snapshots import Lake
-from shopstar.tables import Feeds, read_table, scan_partitions, task_slots
+from shopstar.tables import Feeds
 
 
 # ---------------------------------------------------------------- Silver
@@ -221,16 +221,8 @@ def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- audits
 
 def _model(spark: SparkSession, data_dir: str) -> StarSchema:
-    """The star schema of a data folder.
-
-    When the largest feed spans many scan partitions (a large input), every table a
-    report touches is computed once and stored under the checkpoint folder; for small
-    inputs recomputing a table in each branch is cheaper than writing it.
-    """
-    meta = read_table(spark, data_dir, "order_itemmeta")
-    parts, slots = scan_partitions(meta), task_slots(meta)
-    large = parts is not None and slots is not None and parts >= 4 * slots
-    return schema_from_feeds(Feeds(spark, data_dir), materialize=large)
+    """The star schema of a data folder."""
+    return schema_from_feeds(Feeds(spark, data_dir))
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from shopstar.functions.calendar import hour_key, parse_wall_clock
 from shopstar.functions.numbers import parse_amount
 from shopstar.functions.text import clean_text
 from shopstar.operators.integrity import count_by_date, duplicate_key_rows, missing_foreign_keys, orphan_rows
+from shopstar.plans.silver import is_line_metadata
 from shopstar.plans.model import BRONZE_DATASETS, GATED_TABLES, GOLD_TABLES, RELATIONSHIPS, SILVER_TABLES, StarSchema
 
 
@@ -30,29 +31,32 @@ def _dates_times(dates: DataFrame, labels: list[str], column: str) -> DataFrame:
     return dates.select("run_date", F.explode(F.array(*[F.lit(x) for x in labels])).alias(column))
 
 
-def _audited_fact(model: StarSchema, name: str) -> DataFrame:
-    return model.table(name).join(model.failed_dates, "run_date", "left_anti")
+def _key_counts(model: StarSchema, fact: str, key: str) -> DataFrame:
+    """Rows per (run_date, key value) of a fact, for the dates that passed the order gate.
 
+    Order lines keep their ids and rows when metadata is joined to them, so the Silver lines
+    stand in for their fact and the metadata isn't read.
+    """
+    rows = model.silver_order_items if fact == "fact_order_items" else model.table(fact)
+    counts = rows.groupBy("run_date", F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.join(model.failed_dates, "run_date", "left_anti")
+
+
+def orphan_key_rows(model: StarSchema) -> DataFrame:
+    """One row per (run_date, relationship, orphan key) with the orphan row count.
 
-def orphan_fact_rows(model: StarSchema) -> DataFrame:
-    """Orphan fact rows of the six relationships, for dates that passed the order gate."""
+    Facts are counted per key first, so a key with many rows joins as one.
+    """
     frames = []
     for label, fact, fk, dim, pk in RELATIONSHIPS:
-        o = orphan_rows(_audited_fact(model, fact), fk, model.table(dim), pk)
-        frames.append(o.select("run_date", F.lit(label).alias("relationship"), F.col(fk).alias("key_value")))
+        o = orphan_rows(_key_counts(model, fact, fk), "key_value", model.table(dim), pk)
+        frames.append(o.select("run_date", F.lit(label).alias("relationship"), "key_value", "rows"))
     return _union_all(frames)
 
 
-def orphan_key_rows(model: StarSchema) -> DataFrame:
-    """One row per (run_date, relationship, orphan key) with the orphan row count."""
-    return orphan_fact_rows(model).groupBy("run_date", "relationship", "key_value").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-
-
 def integrity_summary(model: StarSchema) -> DataFrame:
     """Orphan fact rows per run date and relationship; six rows per passed date, zeros shown."""
-    counts = orphan_fact_rows(model).groupBy("run_date", "relationship").agg(F.count(F.lit(1)).alias("orphans"))
+    counts = orphan_key_rows(model).groupBy("run_date", "relationship").agg(F.sum("rows").alias("orphans"))
     grid = _dates_times(model.passed_dates, [r[0] for r in RELATIONSHIPS], "relationship")
     return grid.join(counts, ["run_date", "relationship"], "left").select(
         "run_date", "relationship", F.coalesce("orphans", F.lit(0)).cast("long").alias("orphans")
@@ -67,7 +71,7 @@ def missing_keys(model: StarSchema, sample_size: int = 5) -> DataFrame:
     """
     frames = []
     for label, fact, fk, dim, pk in RELATIONSHIPS:
-        m = missing_foreign_keys(_audited_fact(model, fact), fk, model.table(dim), pk)
+        m = missing_foreign_keys(_key_counts(model, fact, fk), "key_value", model.table(dim), pk)
         frames.append(m.select("run_date", F.lit(label).alias("relationship"), "key_value"))
     keys = _union_all(frames)
     counts = keys.groupBy("run_date", "relationship").agg(F.count(F.lit(1)).alias("missing"))
@@ -141,7 +145,7 @@ def null_keys(model: StarSchema) -> DataFrame:
     frames = []
     for table, df, cols in [
         ("dim_order", model.dim_order_candidates, ["time_id"]),
-        ("fact_order_items", model.fact_order_items, ["order_id"]),
+        ("fact_order_items", model.silver_order_items, ["order_id"]),
         ("fact_orders_time", model.fact_orders_time, ["time_id"]),
         ("fact_staff_orders", model.fact_staff_orders, ["staff_id", "assignment_time_id"]),
     ]:
@@ -169,15 +173,25 @@ def _count_per_date(df: DataFrame, label_cols: dict) -> DataFrame:
     )
 
 
+def _metadata_counts(meta: DataFrame) -> DataFrame:
+    """Raw and pivoted metadata rows per date, from one aggregation of the feed."""
+    lines = meta.groupBy("run_date", "order_item_id").agg(
+        F.count(F.lit(1)).alias("raw"), F.max(is_line_metadata(meta).cast("int")).alias("kept")
+    )
+    per_date = lines.groupBy("run_date").agg(F.sum("raw").alias("raw"), F.sum("kept").cast("long").alias("kept"))
+    layers = "stack(2, 'bronze', 'order_itemmeta', raw, 'silver', 'silver_order_itemmeta', kept)"
+    return per_date.select("run_date", F.expr(f"{layers} as (layer, table_name, row_count)"))
+
+
 def table_completeness(model: StarSchema) -> DataFrame:
     """Per run date, whether each Bronze table exists and each Silver and Gold table has rows."""
-    counts = []
-    for name in BRONZE_DATASETS:
+    counts = [_metadata_counts(model.meta)]
+    for name in BRONZE_DATASETS.keys() - {"order_itemmeta"}:
         counts.append(_count_per_date(model.feed(name), {"layer": "bronze", "table_name": name}))
-    for name in SILVER_TABLES:
+    for name in set(SILVER_TABLES) - {"silver_order_itemmeta"}:
         counts.append(_count_per_date(model.table(name), {"layer": "silver", "table_name": name}))
     for name in GOLD_TABLES:
-        df = model.table(name)
+        df = model.silver_order_items if name == "fact_order_items" else model.table(name)
         if name in GATED_TABLES:
             df = df.join(model.failed_dates, "run_date", "left_anti")
         counts.append(_count_per_date(df, {"layer": "gold", "table_name": name}))

@@ -113,47 +113,50 @@ def sales_forecast(orders: DataFrame, horizon_days: int = 14, model_path: str |
     )
 
 
+def last_complete_week(dated: DataFrame) -> DataFrame:
+    """Monday (``w1``) of the last week whose Sunday the data reaches, from its ``day`` column."""
+    return dated.agg(F.date_sub(week_start(F.date_add(F.max("day"), 1)), 7).alias("w1"))
+
+
 def product_demand_forecast(
     lines: DataFrame, orders: DataFrame, weeks_ahead: int = 4, trend_weeks: int = 12, level_weeks: int = 4
 ) -> DataFrame:
     """Expected units per product over the next ``weeks_ahead`` weeks, ranked.
 
-    Weekly units (weeks from Monday, zero-filled between the first and last week of the
-    input) give a level (mean of the last ``level_weeks`` weeks) and a least-squares slope
-    over the last ``trend_weeks`` weeks; the forecast sums the projected weekly units,
-    floored at zero.  Sums over a product's weeks use closed forms, so no product-by-week
-    grid is built.
+    The forecast repeats the mean weekly units of the last ``level_weeks`` complete weeks
+    (from Monday); a week that the data ends within is left out.  ``weekly_trend`` is the
+    least-squares slope over the last ``trend_weeks`` weeks, for information: projecting it
+    made forecasts of later weeks worse.  Every product sold so far has a row, sorted by
+    forecast; one without recent sales has a forecast of 0.
     """
     dated = (
         lines_with_orders(lines.where(F.col("quantity").isNotNull()), orders)
         .where(F.col("order_timestamp").isNotNull())
-        .select("product_id", "quantity", week_start(F.col("order_timestamp").cast("date")).alias("wk"))
+        .select("product_id", "quantity", F.col("order_timestamp").cast("date").alias("day"))
+        .withColumn("wk", week_start("day"))
     )
-    span = dated.agg(F.max("wk").alias("w1"))
+    span = last_complete_week(dated)
     weekly = with_global(dated.groupBy("product_id", "wk").agg(F.sum("quantity").alias("y")), span).withColumn(
         "age", (F.datediff("w1", "wk") / 7).cast("long")
     )
-    recent = weekly.where(F.col("age") < trend_weeks).withColumn("x", F.lit(trend_weeks - 1) - F.col("age"))
     n = float(trend_weeks)
     sx = n * (n - 1) / 2
     sxx = (n - 1) * n * (2 * n - 1) / 6
-    per = recent.groupBy("product_id").agg(
-        F.sum("y").cast("double").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).cast("double").alias("sxy"),
-        F.sum(F.when(F.col("age") < level_weeks, F.col("y")).otherwise(0)).cast("double").alias("level_units"),
+    recent = F.col("age").between(0, trend_weeks - 1)
+    units = lambda used, value: F.sum(F.when(used, value).otherwise(0)).cast("double")
+    per = weekly.groupBy("product_id").agg(
+        units(recent, F.col("y")).alias("sy"),
+        units(recent, (F.lit(trend_weeks - 1) - F.col("age")) * F.col("y")).alias("sxy"),
+        units(F.col("age").between(0, level_weeks - 1), F.col("y")).alias("level_units"),
     )
     slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
     level = F.col("level_units") / level_weeks
-    centre = (level_weeks - 1) / 2.0
-    projected = [F.greatest(level + slope * F.lit(centre + h), F.lit(0.0)) for h in range(1, weeks_ahead + 1)]
-    total = projected[0]
-    for p in projected[1:]:
-        total = total + p
-    scored = per.select(
-        "product_id", level.alias("recent_weekly_units"), slope.alias("weekly_trend"), total.alias("forecast_units")
-    )
-    rank = F.row_number().over(Window.orderBy(F.col("forecast_units").desc(), F.col("product_id")))
-    return scored.withColumn("rank", rank.cast("long"))
+    return per.select(
+        "product_id",
+        level.alias("recent_weekly_units"),
+        slope.alias("weekly_trend"),
+        F.greatest(level * weeks_ahead, F.lit(0.0)).alias("forecast_units"),
+    ).orderBy(F.desc("forecast_units"), "product_id")
 
 
 def line_sale_weeks(items: DataFrame, meta: DataFrame) -> DataFrame:
@@ -171,7 +174,7 @@ def line_sale_weeks(items: DataFrame, meta: DataFrame) -> DataFrame:
     )
     units = current_line_meta(meta).where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
     return first_seen.join(units, "order_item_id").select(
-        "product_id", "quantity", week_start("first_export").alias("wk")
+        "product_id", "quantity", F.col("first_export").alias("day"), week_start("first_export").alias("wk")
     )
 
 
@@ -185,7 +188,7 @@ def stock_restock_forecast(
     surge: float = 1.25,
     stockout: float = 1.5,
 ) -> DataFrame:
-    """Products to restock first, from the trend of their weekly units.
+    """Products to restock first, from the trend of their complete weeks' units, most urgent first.
 
     Per product: the mean weekly units of the last ``recent_weeks`` weeks, of the
     ``baseline_weeks`` weeks before them, and a least-squares slope over the last
@@ -197,7 +200,7 @@ def stock_restock_forecast(
     pressure, not stock on hand.
     """
     dated = line_sale_weeks(items, meta)
-    span = dated.agg(F.max("wk").alias("w1"))
+    span = last_complete_week(dated)
     weekly = with_global(dated.groupBy("product_id", "wk").agg(F.sum("quantity").alias("y")), span).withColumn(
         "age", (F.datediff("w1", "wk") / 7).cast("long")
     )
@@ -205,11 +208,11 @@ def stock_restock_forecast(
     sx = n * (n - 1) / 2
     sxx = (n - 1) * n * (2 * n - 1) / 6
     x = F.lit(trend_weeks - 1) - F.col("age")
-    in_trend = F.col("age") < trend_weeks
+    in_trend = F.col("age").between(0, trend_weeks - 1)
     per = weekly.groupBy("product_id").agg(
         F.sum(F.when(in_trend, F.col("y")).otherwise(0)).cast("double").alias("sy"),
         F.sum(F.when(in_trend, x * F.col("y")).otherwise(0)).cast("double").alias("sxy"),
-        F.sum(F.when(F.col("age") < recent_weeks, F.col("y")).otherwise(0)).cast("double").alias("recent_units"),
+        F.sum(F.when(F.col("age").between(0, recent_weeks - 1), F.col("y")).otherwise(0)).cast("double").alias("recent_units"),
         F.sum(
             F.when((F.col("age") >= recent_weeks) & (F.col("age") < recent_weeks + baseline_weeks), F.col("y")).otherwise(0)
         ).cast("double").alias("baseline_units"),
@@ -240,7 +243,4 @@ def stock_restock_forecast(
         "stockout_risk",
         (F.col("recent_weekly_units") > 0) & (F.col("recent_weekly_units") >= F.col("baseline_weekly_units") * stockout),
     )
-    order = Window.orderBy(
-        F.col("restock").desc(), F.col("stockout_risk").desc(), F.col("forecast_units_lead_time").desc(), F.col("product_id")
-    )
-    return flagged.withColumn("priority", F.row_number().over(order).cast("long"))
+    return flagged.orderBy(F.desc("restock"), F.desc("stockout_risk"), F.desc("forecast_units_lead_time"), "product_id")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -73,6 +73,12 @@ def silver_order_items(items: DataFrame) -> DataFrame:
     )
 
 
+def is_line_metadata(meta: DataFrame) -> Column:
+    """Whether a metadata row has an item id, a value and one of the kept keys."""
+    kept = clean_text(_text(meta, "meta_key")).isin(list(ITEMMETA_COLUMNS))
+    return F.coalesce(kept & F.col("order_item_id").isNotNull() & F.col("meta_value").isNotNull(), F.lit(False))
+
+
 def silver_order_itemmeta(meta: DataFrame) -> DataFrame:
     """Line metadata pivoted to one row per (run_date, order_item_id).
 

@@ -53,9 +53,10 @@ def ingest_file(spark: SparkSession, path: str, dataset: str, lake: Lake, multi_
     source columns.
     """
     bronze, n_cols = read_dataset_files(spark, [path], multi_line)
-    day = bronze.select("run_date").limit(1).collect()
-    if day and day[0]["run_date"] is not None:
-        lake.write(bronze, "bronze", dataset, [day[0]["run_date"]])
+    # The date comes from the path, so a file without rows empties its date.
+    day = spark.range(1).select(folder_run_date(F.lit(path))).first()[0]
+    if day is not None:
+        lake.write(bronze, "bronze", dataset, [day])
     return n_cols
 
 

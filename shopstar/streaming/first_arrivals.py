@@ -138,7 +138,10 @@ class FirstArrivalTables:
             seen_here = seen.select("order_id").join(keys, "order_id", "left_semi")
             earliest = earliest.join(seen_here, "order_id", "left_anti")
         self._write(earliest, "first_arrivals", batch_id)
-        new = self._before("first_arrivals", batch_id + 1).where(F.col("batch_id") == batch_id)
+        arrivals = self._before("first_arrivals", batch_id + 1)
+        if arrivals is None:  # no order has arrived yet
+            return
+        new = arrivals.where(F.col("batch_id") == batch_id)
         for name, (delta_of, keys) in RESULTS.items():
             delta = delta_of(new)
             previous = self.latest(name, before=batch_id)

@@ -35,8 +35,12 @@ def test_parse_amount_reads_every_dot_as_thousands(spark):
 
 
 def test_parse_integer_accepts_whole_numbers_only(spark):
-    values = ["7", "7.0", "1e3", "x", "7.5", "", None, "-2"]
-    assert _one_column(spark, values, parse_integer) == [7, 7, 1000, None, None, None, None, -2]
+    values = ["7", "7.0", "1e3", "x", "7.5", "", None, "-2", "1e-30", "7\n", " 7"]
+    assert _one_column(spark, values, parse_integer) == [7, 7, 1000, None, None, None, None, -2, None, None, None]
+
+
+def test_parse_wall_clock_rejects_a_line_break_at_the_end(spark):
+    assert _one_column(spark, ["2025-01-02 03:04:05\n", "2025-01-02\n"], parse_wall_clock) == [None, None]
 
 
 def test_parse_wall_clock_rejects_impossible_times(spark):

@@ -42,3 +42,9 @@ def test_pivot_shuffles_once_on_its_key(spark, small_dir):
     hashed = [line for line in plan.splitlines() if "Arguments: hashpartitioning(" in line]
     keyed = [line for line in hashed if "order_item_id" in line and "line_no" not in line]
     assert len(keyed) == 1
+
+
+def test_order_line_audits_leave_the_metadata_unread(spark, small_dir):
+    for report in (jobs.orphan_rows, jobs.null_keys):
+        plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "order_itemmeta.parquet" not in plan

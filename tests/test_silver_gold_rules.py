@@ -157,17 +157,6 @@ def test_raising_checks(spark):
         assert_not_null(df, "k")
 
 
-def test_materialized_schema_gives_same_reports(spark, odd_dir):
-    from shopstar.tables import Feeds
-    from tests.compare import normalised_rows
-
-    f = Feeds(spark, odd_dir)
-    plain = StarSchema(f.posts, f.staff, f.items, f.meta)
-    stored = StarSchema(f.posts, f.staff, f.items, f.meta, materialize=True)
-    for report in (audit.integrity_summary, audit.table_completeness, audit.null_keys):
-        assert normalised_rows(report(plain).collect()) == normalised_rows(report(stored).collect())
-
-
 def test_quarantine_passes_good_rows_on(spark, odd_dir):
     from shopstar.tables import Feeds
 
