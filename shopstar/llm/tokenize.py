@@ -7,7 +7,6 @@ once and looks it up afterwards.
 from __future__ import annotations
 
 import json
-import os
 import unicodedata
 
 import numpy as np
