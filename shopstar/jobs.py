@@ -14,8 +14,8 @@ from shopstar.functions.numbers import as_long, parse_amount
 from shopstar.functions.text import clean_text, split_descriptor, title_case
 from shopstar.plans import audit, current, gold, reports, silver
 from shopstar.plans.model import StarSchema, schema_from_feeds
-from shopstar.plans import baskets, daily, forecast, sketches
-from shopstar.session import new_workspace
+from shopstar.plans import baskets, customers, daily, forecast, sketches, stock
+from shopstar.session import new_workspace, store
 from shopstar.sources import manifest
 from shopstar.sources.snapshots import Lake
 from shopstar.tables import Feeds
@@ -218,6 +218,68 @@ def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.seasonality_index(_lines(spark, data_dir), _orders(spark, data_dir))
 
 
+def store_staff_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.store_staff_matrix(_orders(spark, data_dir))
+
+
+def refund_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Feeds(spark, data_dir)
+    return reports.refund_lines(f.posts, f.order_meta, _orders(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sales_cube(_orders(spark, data_dir), current_order_details(spark, data_dir))
+
+
+# ---------------------------------------------------------------- customers
+
+def current_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.order_details(Feeds(spark, data_dir).order_meta)
+
+
+def customer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_identity(current_order_details(spark, data_dir))
+
+
+def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension, written to a fresh folder and read again."""
+    details = current_order_details(spark, data_dir)
+    built = customers.dim_customer(
+        customers.customer_identity(details), _orders(spark, data_dir), refund_lines(spark, data_dir), details
+    )
+    return store(built, "dim-customer")
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cohort_retention(customer_identity(spark, data_dir), _orders(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_segments(dim_customer(spark, data_dir))
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of each customer buying again; the fitted model is saved under the checkpoint root."""
+    return customers.purchase_propensity(
+        customer_identity(spark, data_dir), _orders(spark, data_dir), model_path=new_workspace(spark, "propensity-model")
+    )
+
+
+# ---------------------------------------------------------------- stock and margins
+
+def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.stockout_periods(Feeds(spark, data_dir).stock)
+
+
+def store_restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Feeds(spark, data_dir)
+    return stock.restock_plan(f.stock, f.products, current_lines(spark, data_dir), _orders(spark, data_dir))
+
+
+def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.product_margin(Feeds(spark, data_dir).products, current_lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- audits
 
 def _model(spark: SparkSession, data_dir: str) -> StarSchema:
@@ -329,6 +391,20 @@ def daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(report, daily.REPORT_SCHEMA)
 
 
+def order_time_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the order dimension with post times where the staff feed has none, date by date.
+
+    Orders without any time go to ``orders_without_time``; the rest of their date is kept.
+    """
+    f = Feeds(spark, data_dir)
+    built = store(gold.order_times_with_fallback(silver.silver_staff_assignment(f.staff), silver.silver_posts(f.posts)), "order-times")
+    lake = Lake(spark, new_workspace(spark, "order-time-fallback"))
+    dates = [r.run_date for r in built.select("run_date").distinct().collect()]
+    lake.write(built.where("time_source IS NULL"), "audit", "orders_without_time", dates)
+    lake.write(built.where("time_source IS NOT NULL"), "gold", "dim_order", dates, sort_by=("order_id",))
+    return lake.read("gold", "dim_order", dates).select(*built.columns)
+
+
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every date between the feeds' first and last run date; one summary row per date."""
     feeds = _feeds(spark, data_dir)

@@ -30,3 +30,21 @@ def pivot_latest(
         for raw, name in columns.items()
     ]
     return kept.groupBy(*keys).agg(*aggs)
+
+
+def latest_entries(
+    df: DataFrame, keys: Sequence[str], key_col: str, value_col: str, order: Sequence[str], columns: Mapping[str, str]
+) -> DataFrame:
+    """Like :func:`pivot_latest`, but each column keeps its value together with its ``order`` fields.
+
+    A column is a struct of the order fields and ``value``, so that later rows can be merged
+    into the result with :func:`merge_entries`.
+    """
+    entry = F.struct(*order, F.col(value_col).alias("value"))
+    aggs = [F.max(F.when(F.col(key_col) == raw, entry)).alias(name) for raw, name in columns.items()]
+    return df.where(F.col(key_col).isin(list(columns))).groupBy(*keys).agg(*aggs)
+
+
+def merge_entries(current: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge two results of :func:`latest_entries`; the order of merges does not matter."""
+    return current.unionByName(new).groupBy(*keys).agg(*[F.max(c).alias(c) for c in current.columns if c not in keys])

@@ -17,7 +17,7 @@ from shopstar.functions.calendar import parse_wall_clock
 from shopstar.functions.numbers import as_long, parse_amount, parse_integer
 from shopstar.functions.text import clean_text, split_descriptor
 from shopstar.operators.dedup import pick_row
-from shopstar.operators.pivot import pivot_latest
+from shopstar.operators.pivot import latest_entries, merge_entries
 
 # Raw staff-feed columns carried by the current order table's state.
 _ORDER_STATE_COLUMNS = ("store_name", "staff_id", "staff_name", "total_value", "fecha", "post_status", "num_items", "is_virtual")
@@ -100,26 +100,30 @@ def order_snapshot_merge(staff: DataFrame) -> DataFrame:
     )
 
 
-def current_line_rows(items: DataFrame) -> DataFrame:
-    """Product lines (type exactly ``line_item``), one per item: latest day, then first in file."""
+def merge_lines(current: DataFrame | None, items: DataFrame) -> DataFrame:
+    """Merge days of order lines into the line state: one row per product line.
+
+    Product lines have the type ``line_item`` exactly; the latest day wins, then the first
+    row of its file.  The state keeps the position of the chosen row for later merges.
+    """
     lines = items.where(F.col("order_item_type") == "line_item").select(
         as_long(items, "order_item_id").alias("order_item_id"),
         "run_date",
         "line_no",
         as_long(items, "order_id").alias("order_id"),
         F.col("order_item_name").cast("string").alias("raw_name"),
-    )
+    ).where(F.col("order_item_id").isNotNull())
     return pick_row(
-        lines.where(F.col("order_item_id").isNotNull()),
+        lines if current is None else current.unionByName(lines),
         ["order_item_id"],
         [F.col("run_date"), -F.col("line_no")],
-        ["order_id", "raw_name"],
+        ["run_date", "line_no", "order_id", "raw_name"],
         largest=True,
     )
 
 
-def current_line_meta(meta: DataFrame) -> DataFrame:
-    """Per item, the latest value of five metadata keys over all days, parsed after the choice."""
+def merge_line_meta(current: DataFrame | None, meta: DataFrame) -> DataFrame:
+    """Merge days of line metadata into the metadata state: the latest raw value of each key."""
     rows = meta.select(
         as_long(meta, "order_item_id").alias("order_item_id"),
         "run_date",
@@ -127,22 +131,29 @@ def current_line_meta(meta: DataFrame) -> DataFrame:
         clean_text(F.col("meta_key").cast("string")).alias("meta_key"),
         F.col("meta_value").cast("string").alias("meta_value"),
     ).where(F.col("order_item_id").isNotNull() & F.col("meta_value").isNotNull())
-    wide = pivot_latest(rows, ["order_item_id"], "meta_key", "meta_value", F.struct("run_date", "line_no"), CURRENT_LINE_KEYS)
-    return wide.select(
-        "order_item_id",
-        parse_integer("product_id").alias("product_id"),
-        parse_integer("variation_id").alias("variation_id"),
-        parse_integer("quantity").alias("quantity"),
-        parse_amount("line_total").alias("line_total"),
-        parse_amount("line_tax").alias("line_tax"),
-    )
+    new = latest_entries(rows, ["order_item_id"], "meta_key", "meta_value", ["run_date", "line_no"], CURRENT_LINE_KEYS)
+    return new if current is None else merge_entries(current, new, ["order_item_id"])
+
+
+def parse_line_meta(state: DataFrame) -> DataFrame:
+    """The metadata state as typed columns; values are cleaned and parsed after the choice."""
+    whole = [parse_integer(clean_text(f"{c}.value")).alias(c) for c in ("product_id", "variation_id", "quantity")]
+    return state.select("order_item_id", *whole, *[parse_amount(f"{c}.value").alias(c) for c in ("line_total", "line_tax")])
+
+
+def current_line_meta(meta: DataFrame) -> DataFrame:
+    """Per item, the latest value of five metadata keys over all days."""
+    return parse_line_meta(merge_line_meta(None, meta))
 
 
 def current_lines_detail(items: DataFrame, meta: DataFrame) -> DataFrame:
     """Current product lines with their metadata and the raw descriptor (for reports)."""
-    lines = current_line_rows(items)
-    joined = lines.join(current_line_meta(meta), "order_item_id", "left")
-    return joined.select(
+    return lines_from_state(merge_lines(None, items), merge_line_meta(None, meta))
+
+
+def lines_from_state(lines: DataFrame, meta: DataFrame) -> DataFrame:
+    """The product lines that the merged line and metadata states describe."""
+    return lines.join(parse_line_meta(meta), "order_item_id", "left").select(
         "order_item_id",
         "order_id",
         clean_text("raw_name").alias("name"),

@@ -58,6 +58,34 @@ def dim_order(silver_staff: DataFrame) -> DataFrame:
     return gate_dim_order(dim_order_candidates(silver_staff))
 
 
+def order_times_with_fallback(silver_staff: DataFrame, silver_posts: DataFrame) -> DataFrame:
+    """Order dimension in which an order without a valid staff-feed time takes its post's time.
+
+    ``time_source`` tells where the time comes from; it is null for orders with neither time,
+    which the caller sets aside instead of failing their date.
+    """
+    posted = pick_row(
+        silver_posts.where("order_timestamp IS NOT NULL AND order_id IS NOT NULL").withColumnRenamed("order_timestamp", "posted"),
+        ["run_date", "order_id"],
+        [F.col("line_no")],
+        ["posted"],
+    )
+    joined = dim_order_candidates(silver_staff).join(posted, ["run_date", "order_id"], "left")
+    source = F.when(F.col("order_timestamp").isNotNull(), "staff").when(F.col("posted").isNotNull(), "post")
+    timed = joined.withColumn("time_source", source).withColumn("order_timestamp", F.coalesce("order_timestamp", "posted"))
+    return timed.select(
+        "run_date",
+        "order_id",
+        "order_timestamp",
+        F.col("order_timestamp").cast("date").alias("order_date"),
+        hour_key("order_timestamp").alias("time_id"),
+        "store_name",
+        "num_items",
+        "total_value",
+        "time_source",
+    )
+
+
 def _hour_rows(candidates: DataFrame) -> DataFrame:
     """One row per (run_date, hour key): the first candidate time of that hour, with attributes.
 

@@ -166,8 +166,8 @@ WITH l AS (
   FROM latest GROUP BY order_item_id
 )
 SELECT l.order_item_id, l.order_id, {r.clean('l.order_item_name')} AS name,
-       {r.integer('w.product_id')} AS product_id, {r.integer('w.variation_id')} AS variation_id,
-       {r.integer('w.quantity')} AS quantity, {r.amount('w.line_total')} AS line_total,
+       {r.integer(r.clean('w.product_id'))} AS product_id, {r.integer(r.clean('w.variation_id'))} AS variation_id,
+       {r.integer(r.clean('w.quantity'))} AS quantity, {r.amount('w.line_total')} AS line_total,
        {r.amount('w.line_tax')} AS line_tax, l.order_item_name AS raw_name
 FROM l LEFT JOIN w ON l.order_item_id = w.order_item_id
 """

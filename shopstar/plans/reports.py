@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shopstar.functions.calendar import hour_bucket, month_start, week_start, weekday_name
+from shopstar.functions.calendar import hour_bucket, month_start, parse_wall_clock, week_start, weekday_name
 from shopstar.functions.measures import MONEY, money_sum
-from shopstar.operators.scalars import with_global
+from shopstar.functions.numbers import as_long, parse_amount
 from shopstar.functions.text import clean_text, split_descriptor
+from shopstar.operators.dedup import pick_row
+from shopstar.operators.pivot import pivot_latest
+from shopstar.operators.scalars import with_global
+from shopstar.plans.customers import clean_order_meta
 
 
 def _revenue(col: str = "total_value"):
@@ -334,3 +338,66 @@ def seasonality_index(lines: DataFrame, orders: DataFrame) -> DataFrame:
     with_index = full.select("product_id", "month", "units", index.alias("index"))
     wp = Window.partitionBy("product_id")
     return with_index.withColumn("strength", F.max("index").over(wp) - F.min("index").over(wp))
+
+
+def refund_lines(posts: DataFrame, order_meta: DataFrame, orders: DataFrame) -> DataFrame:
+    """Refunds with their order's store, the amount and the days since the order, summed per store.
+
+    Refunds of unknown orders stay, as part of the group without a store.
+    """
+    refunds = pick_row(
+        posts.where(F.col("post_type") == "shop_order_refund").withColumn("refund_id", as_long(posts, "ID")),
+        ["refund_id"],
+        [F.col("run_date"), -F.col("line_no")],
+        ["post_parent", "post_date"],
+        largest=True,
+    )
+    amounts = pivot_latest(
+        clean_order_meta(order_meta), ["order_id"], "meta_key", "meta_value",
+        F.struct("run_date", "line_no"), {"_refund_amount": "amount"},
+    ).select(F.col("order_id").alias("refund_id"), parse_amount("amount").alias("amount"))
+    days = F.datediff(parse_wall_clock("post_date").cast("date"), F.col("order_timestamp").cast("date"))
+    linked = (
+        refunds.withColumn("order_id", as_long(refunds, "post_parent"))
+        .join(amounts, "refund_id", "left")
+        .join(orders.select("order_id", "store_name", "order_timestamp"), "order_id", "left")
+        .select("refund_id", "order_id", "store_name", "amount", days.cast("long").alias("days_to_refund"))
+    )
+    per_store = linked.groupBy(F.col("store_name").alias("_store")).agg(
+        _revenue("amount").alias("store_amount"), F.avg("days_to_refund").alias("store_days")
+    )
+    return linked.join(per_store, F.col("store_name").eqNullSafe(F.col("_store"))).drop("_store")
+
+
+def store_staff_matrix(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per store and staff member, with each store's share of the member's orders."""
+    pairs = (
+        orders.where(F.col("staff_id").isNotNull())
+        .groupBy(F.lower("store_name").alias("store_name"), "staff_id")
+        .agg(F.count(F.lit(1)).alias("orders"), _revenue().alias("revenue"))
+    )
+    member = Window.partitionBy("staff_id")
+    return pairs.select(
+        "*",
+        (F.col("orders") / F.sum("orders").over(member)).alias("share"),
+        F.count("store_name").over(member).alias("stores"),
+    )
+
+
+def sales_cube(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """Orders and revenue by store, month, city and channel, with all 16 kinds of subtotals.
+
+    A dimension is null where a row covers all its values; missing values are ``(none)``.
+    Orders are summed per combination first, so the subtotals repeat only those sums.
+    """
+    known = [F.coalesce(c, F.lit("(none)")).alias(c) for c in ("store_name", "city", "channel")]
+    dated = orders.where(F.col("order_timestamp").isNotNull())
+    cells = (
+        dated.join(details.select("order_id", "city", "channel"), "order_id", "left")
+        .select(*known, month_start("order_timestamp").alias("month"), "total_value")
+        .groupBy("store_name", "month", "city", "channel")
+        .agg(F.count(F.lit(1)).alias("orders"), _revenue_exact().alias("revenue"))
+    )
+    return cells.cube("store_name", "month", "city", "channel").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").cast("double").alias("revenue")
+    )

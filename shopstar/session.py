@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shopstar") -> SparkSession:
@@ -67,3 +67,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a Parquet table in a fresh folder under the checkpoint root, read again.
+
+    What follows does not compute ``df`` again, also when executors are lost.
+    """
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,8 +2,9 @@
 
 A data folder holds one Parquet dataset per feed: ``wp_posts``, ``staff_assignments``,
 ``order_items``, ``order_itemmeta`` (each the stack of many daily exports, with
-``run_date`` and the row's ``line_no`` in that day's file) and ``source_files`` (a listing
-of the dated source folders).
+``run_date`` and the row's ``line_no`` in that day's file), ``wp_postmeta`` (metadata of
+orders and refunds) and ``stock_levels``, stacked alike, the catalogue ``products`` and
+``source_files`` (a listing of the dated source folders).
 """
 
 from __future__ import annotations
@@ -43,6 +44,18 @@ class Feeds:
     def meta(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "order_itemmeta")
 
+    @property
+    def order_meta(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "wp_postmeta")
+
+    @property
+    def stock(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "stock_levels")
+
+    @property
+    def products(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "products")
+
     @property
     def source_files(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "source_files")
