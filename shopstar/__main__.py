@@ -3,7 +3,7 @@
 
 Commands
 --------
-ingest    list a dated source folder, route and select the files, load them into Bronze
+ingest    list a dated source folder (or given dates of it), select the files, load them into Bronze
 daily     build Silver, Gold and the audit of given run dates from Bronze
 backfill  rebuild a range of run dates in batches, optionally resuming after a stop
 """
@@ -17,9 +17,8 @@ from pyspark.sql import SparkSession
 
 from shopstar.plans import daily
 from shopstar.plans.model import BRONZE_DATASETS
-from shopstar.sources.ingest import ingest_selected
-from shopstar.sources.manifest import list_source_files, source_manifest
-from shopstar.sources.snapshots import Lake, date_range
+from shopstar.sources.ingest import ingest_dates
+from shopstar.sources.snapshots import Lake, date_range, parse_run_date
 
 
 def _bronze_feeds(lake: Lake) -> dict:
@@ -36,6 +35,7 @@ def main(argv=None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     ing = sub.add_parser("ingest")
     ing.add_argument("--source", required=True, help="root of the dated source folders")
+    ing.add_argument("dates", nargs="*", help="run dates, YYYY-MM-DD (default: every dated folder)")
     day = sub.add_parser("daily")
     day.add_argument("dates", nargs="+", help="run dates, YYYY-MM-DD")
     back = sub.add_parser("backfill")
@@ -51,8 +51,8 @@ def main(argv=None) -> None:
     spark = builder.getOrCreate()
     lake = Lake(spark, args.lake, files_per_date=args.files_per_date)
     if args.command == "ingest":
-        manifest = source_manifest(list_source_files(spark, args.source))
-        for dataset, columns, dates in ingest_selected(spark, manifest, lake):
+        wanted = [parse_run_date(d) for d in args.dates] or None
+        for dataset, columns, dates in ingest_dates(spark, args.source, lake, wanted):
             print(json.dumps({"dataset": dataset, "columns": columns, "dates": len(dates)}))
     elif args.command == "daily":
         feeds = _bronze_feeds(lake)

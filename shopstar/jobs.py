@@ -368,12 +368,6 @@ def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.source_manifest(listing).select("file_path", "run_date", "dataset", "is_csv", "selected")
 
 
-def ingest_named_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each CSV of the dated source listing lands when ingested by name."""
-    listing = Feeds(spark, data_dir).source_files
-    return manifest.named_landing(listing).select("run_date", "landed_name", "file_name", "recognised")
-
-
 def _feeds(spark: SparkSession, data_dir: str) -> dict:
     f = Feeds(spark, data_dir)
     return daily.feeds_for(f.posts, f.staff, f.items, f.meta)

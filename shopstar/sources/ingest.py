@@ -10,13 +10,15 @@ dates that were ingested.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.sources.csv import read_export_csv, with_file_positions
-from shopstar.sources.manifest import folder_run_date
+from shopstar.sources.manifest import folder_run_date, list_source_files, named_landing, source_manifest
 from shopstar.sources.snapshots import Lake
 
 # Feeds whose free-text columns may hold line breaks (article bodies and notes), so their
@@ -28,36 +30,68 @@ MULTI_LINE_DEFAULT = {
     "orders_with_staff_assignment": True,
     "post_with_hours": True,
 }
+HEADER_READERS = 16  # headers read at a time
 
 
-def read_dataset_files(spark: SparkSession, paths: list[str], multi_line: bool = True) -> tuple[DataFrame, int]:
+def _header(spark: SparkSession, path: str, multi_line: bool) -> tuple[str, ...]:
+    """The column names of one export, from its first record; none for an empty file."""
+    return tuple(spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", multi_line).csv(path).columns)
+
+
+def read_dataset_files(spark: SparkSession, paths: Sequence[str], multi_line: bool = True) -> DataFrame:
     """Rows of the given CSV files as Bronze: text columns, ``run_date``, ``line_no``.
 
-    Returns the rows and the number of source columns.
+    Columns are bound by name.  Files with the same header are read together, and a column
+    that a file lacks is null.  Headers are read a few at a time, one record of each file.
     """
-    raw = read_export_csv(spark, paths, multi_line=multi_line)
-    source_columns = len(raw.columns)
-    positioned = with_file_positions(raw, path_col="_source_path", position_col="line_no")
-    bronze = positioned.select(
-        *[F.col(c) for c in raw.columns],
-        folder_run_date(F.col("_source_path")).alias("run_date"),
-        "line_no",
-    )
-    return bronze, source_columns
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = list(pool.map(lambda path: _header(spark, path, multi_line), paths))
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for path, header in zip(paths, headers):
+        alike.setdefault(header, []).append(path)
+    bronze = spark.createDataFrame([], "run_date date, line_no long")
+    for header, files in alike.items():
+        if not header:
+            continue
+        rows = with_file_positions(read_export_csv(spark, files, multi_line=multi_line), "_source_path", "line_no")
+        rows = rows.withColumn("run_date", folder_run_date(F.col("_source_path"))).drop("_source_path")
+        bronze = rows.unionByName(bronze, allowMissingColumns=True)
+    return bronze.select(*source_columns(bronze), "run_date", "line_no")
+
+
+def source_columns(bronze: DataFrame) -> list[str]:
+    """The columns of a Bronze table that come from its exports."""
+    return [c for c in bronze.columns if c not in ("run_date", "line_no")]
 
 
 def ingest_file(spark: SparkSession, path: str, dataset: str, lake: Lake, multi_line: bool = True) -> int:
     """Copy one dated CSV export into Bronze under ``dataset``, replacing that date.
 
-    The file's run date comes from its ``YYYY/MM/DD`` folders.  Returns the number of
-    source columns.
+    The file's run date comes from its ``YYYY/MM/DD`` folders, so a file without rows, or
+    without even a header, empties its date.  Returns the number of source columns.
     """
-    bronze, n_cols = read_dataset_files(spark, [path], multi_line)
-    # The date comes from the path, so a file without rows empties its date.
+    bronze = read_dataset_files(spark, [path], multi_line)
     day = spark.range(1).select(folder_run_date(F.lit(path))).first()[0]
     if day is not None:
         lake.write(bronze, "bronze", dataset, [day])
-    return n_cols
+    return len(source_columns(bronze))
+
+
+def _ingest_chosen(spark: SparkSession, chosen: DataFrame, lake: Lake, modes: Mapping[str, bool]) -> list[tuple]:
+    """Load files (``table``, ``file_path``, ``run_date``) into Bronze, one write per table.
+
+    The list has one row per table and day; it reaches the driver to name the files to read.
+    """
+    by_table: dict[str, list] = {}
+    for row in chosen.select("table", "file_path", "run_date").collect():
+        by_table.setdefault(row["table"], []).append(row)
+    done = []
+    for table, rows in sorted(by_table.items()):
+        dates = sorted({r["run_date"] for r in rows})
+        bronze = read_dataset_files(spark, [r["file_path"] for r in rows], modes.get(table, True))
+        lake.write(bronze, "bronze", table, dates)
+        done.append((table, len(source_columns(bronze)), dates))
+    return done
 
 
 def ingest_selected(
@@ -66,48 +100,38 @@ def ingest_selected(
     lake: Lake,
     multi_line: Mapping[str, bool] | None = None,
 ) -> list[tuple]:
-    """Ingest every selected file of a manifest into Bronze, one job per dataset.
+    """Ingest every selected file of a manifest into Bronze.
 
-    Only the selected rows of the manifest (one per dataset and day: a list bounded by
-    the number of source files) reach the driver, to name the files to read.  Returns
-    (dataset, source column count, dates ingested) per dataset.
+    Returns (dataset, source column count, dates ingested) per dataset.
     """
-    modes = {**MULTI_LINE_DEFAULT, **(multi_line or {})}
-    chosen = manifest_rows.where(F.col("selected")).select("dataset", "file_path", "run_date").collect()
-    by_dataset: dict[str, list] = {}
-    for row in chosen:
-        by_dataset.setdefault(row["dataset"], []).append(row)
-    done = []
-    for dataset, rows in sorted(by_dataset.items()):
-        paths = [r["file_path"] for r in rows]
-        dates = sorted({r["run_date"] for r in rows})
-        bronze, n_cols = read_dataset_files(spark, paths, modes.get(dataset, True))
-        lake.write(bronze, "bronze", dataset, dates)
-        done.append((dataset, n_cols, dates))
-    return done
+    chosen = manifest_rows.where(F.col("selected")).withColumnRenamed("dataset", "table")
+    return _ingest_chosen(spark, chosen, lake, {**MULTI_LINE_DEFAULT, **(multi_line or {})})
+
+
+def ingest_dates(spark: SparkSession, source: str, lake: Lake, dates: Iterable[dt.date] | None = None) -> list[tuple]:
+    """Ingest the exports of the given dates (default: all) from a dated source folder.
+
+    Only these dates' folders are listed, and only their Bronze is replaced.
+    """
+    return ingest_selected(spark, source_manifest(list_source_files(spark, source, dates)), lake)
 
 
 def ingest_named(
-    spark: SparkSession,
-    landing: DataFrame,
-    existing: DataFrame,
-    lake: Lake,
-    multi_line: bool = True,
+    spark: SparkSession, requested: DataFrame, existing: DataFrame, lake: Lake, multi_line: bool = True
 ) -> DataFrame:
     """Ingest explicitly requested files under their landing names, skipping missing files.
 
-    ``landing`` comes from :func:`shopstar.sources.manifest.named_landing`; ``existing``
-    is a listing of the files that exist (``file_path``), such as
-    :func:`shopstar.sources.manifest.list_source_files` gives.  Returns the landing rows
-    with ``present`` telling whether the file was found and ingested.
+    ``requested`` and ``existing`` name files by ``file_path`` and ``file_name``, as
+    :func:`shopstar.sources.manifest.list_source_files` does.  Returns one row per run date
+    and landing name (see :func:`shopstar.sources.manifest.named_landing`) with the number of
+    ``rows`` in its Bronze table.
     """
-    found = existing.select("file_path").distinct().withColumn("present", F.lit(True))
-    plan = landing.join(found, "file_path", "left").withColumn("present", F.coalesce("present", F.lit(False)))
-    todo = plan.where("present").select("landed_name", "file_path", "run_date").collect()
-    by_name: dict[str, list] = {}
-    for row in todo:
-        by_name.setdefault(row["landed_name"], []).append(row)
-    for name, rows in sorted(by_name.items()):
-        bronze, _ = read_dataset_files(spark, [r["file_path"] for r in rows], multi_line)
-        lake.write(bronze, "bronze", name, sorted({r["run_date"] for r in rows}))
-    return plan
+    landing = named_landing(requested.join(existing.select("file_path"), "file_path", "left_semi")).persist()
+    tables = _ingest_chosen(
+        spark, landing.withColumnRenamed("landed_name", "table"), lake, dict.fromkeys(MULTI_LINE_DEFAULT, multi_line)
+    )
+    counts = spark.createDataFrame([], "run_date date, rows long, landed_name string")
+    for name, _, dates in tables:
+        per_date = lake.read("bronze", name, dates).groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
+        counts = counts.unionByName(per_date.withColumn("landed_name", F.lit(name)))
+    return landing.join(counts, ["run_date", "landed_name"], "left").fillna(0, "rows")

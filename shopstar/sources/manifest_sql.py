@@ -1,4 +1,4 @@
-"""DuckDB statements stating what the source manifest and the by-name landing return."""
+"""DuckDB statements stating how source files are labelled and what the source manifest returns."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ SELECT file_path, file_name,
 FROM source_files
 """
 
-_ROUTED = f"""
+ROUTED_FILES_SQL = f"""
 SELECT *, CASE
   WHEN contains(lower(stem), 'order_items') THEN 'order_items'
   WHEN contains(lower(stem), 'order_itemmeta') THEN 'order_itemmeta'
@@ -25,16 +25,9 @@ FROM ({_LABELLED})
 """
 
 SOURCE_MANIFEST_SQL = f"""
-WITH r AS ({_ROUTED}),
+WITH r AS ({ROUTED_FILES_SQL}),
 e AS (SELECT *, run_date IS NOT NULL AND dataset IS NOT NULL AND is_csv AS eligible FROM r)
 SELECT file_path, run_date, dataset, is_csv,
        eligible AND file_name = max(CASE WHEN eligible THEN file_name END) OVER (PARTITION BY run_date, dataset) AS selected
 FROM e
 """
-
-INGEST_NAMED_SQL = f"""
-WITH r AS (SELECT * FROM ({_ROUTED}) WHERE run_date IS NOT NULL AND is_csv),
-l AS (SELECT run_date, coalesce(dataset, stem) AS landed_name, file_name, dataset IS NOT NULL AS recognised FROM r)
-SELECT run_date, landed_name, file_name, recognised FROM l
-QUALIFY row_number() OVER (PARTITION BY run_date, landed_name ORDER BY file_name DESC) = 1
-"""
