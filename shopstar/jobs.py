@@ -344,7 +344,12 @@ def assignment_hours_outside_orders(spark: SparkSession, data_dir: str) -> DataF
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.quarantine_reasons(Feeds(spark, data_dir).staff)
+    """Store the good staff rows and the quarantined ones as two tables; list the latter's reasons."""
+    good, bad = audit.quarantine(Feeds(spark, data_dir).staff)
+    store(good, "staff-accepted")
+    return store(bad, "staff-quarantined").select(
+        "run_date", "line_no", F.explode("reasons").alias("reason"), F.col("order_id").cast("long").alias("order_id")
+    )
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

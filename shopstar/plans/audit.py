@@ -363,8 +363,8 @@ def assignment_hours_outside_orders(model: StarSchema) -> DataFrame:
     )
 
 
-def quarantine_reasons(staff: DataFrame) -> DataFrame:
-    """Every reason a raw staff row cannot feed the star schema, one row per (row, reason)."""
+def _row_faults(staff: DataFrame) -> Column:
+    """The reasons why a raw staff row cannot feed the star schema; an empty array for a good row."""
     order_id = F.col("order_id").cast("long")
     total = F.col("total_value")
 
@@ -380,21 +380,21 @@ def quarantine_reasons(staff: DataFrame) -> DataFrame:
         ("null_staff_id", F.col("staff_id").isNull()),
         ("id_mismatch", copy_differs("order_id_x") | copy_differs("order_id_y")),
     ]
-    tagged = staff.select(
-        "run_date",
-        "line_no",
-        order_id.alias("order_id"),
-        F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in reasons])).alias("reasons"),
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in reasons]))
+
+
+def quarantine_reasons(staff: DataFrame) -> DataFrame:
+    """Every reason a raw staff row cannot feed the star schema, one row per (row, reason)."""
+    return staff.select(
+        "run_date", "line_no", F.explode(_row_faults(staff)).alias("reason"), F.col("order_id").cast("long").alias("order_id")
     )
-    return tagged.select("run_date", "line_no", F.explode("reasons").alias("reason"), "order_id")
 
 
 def quarantine(staff: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw staff rows into the rows that can feed the star schema and the reasons of
-    the others (one row per row and reason); good rows pass on unchanged."""
-    reasons = quarantine_reasons(staff)
-    bad = reasons.select("run_date", "line_no").distinct()
-    return staff.join(bad, ["run_date", "line_no"], "left_anti").select(*staff.columns), reasons
+    """Split raw staff rows into the rows that can feed the star schema, unchanged, and the
+    others, each whole with its array of ``reasons``."""
+    good = F.size(_row_faults(staff)) == 0
+    return staff.where(good), staff.where(~good).withColumn("reasons", _row_faults(staff))
 
 
 def late_arrivals(staff: DataFrame, items: DataFrame) -> DataFrame:
