@@ -1,10 +1,10 @@
 """Personal data: patterns for identifiers, and terms that give protected values away.
 
-A masked address can still be guessed from rare words that stand beside it wherever it
-occurs.  How much a term t discloses a protected value e is measured by their pointwise
-mutual information over the corpus, as a share of the information of e itself; a term that
-occurs with e only discloses all of it.  Terms beyond a threshold are generalised to what
-kind of word they are, and those that disclose nearly everything are removed.
+A masked address can still be guessed from rare words that stand in the same texts.  How much
+a term t discloses a protected value e is measured by their pointwise mutual information over
+the distinct texts of the corpus, as a share of the information of e itself; a term that occurs
+with e only discloses nearly all of it.  Terms beyond a threshold are generalised to what kind
+of word they are, and those that disclose nearly everything are removed.
 """
 
 from __future__ import annotations
@@ -22,9 +22,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 TERM = r"[\p{L}\p{N}]{3,}+"
 
-#: Characters on each side of a value in which terms are looked for.
-CONTEXT = 60
-#: Different contexts in which a term must accompany a value.
+#: Distinct texts in which a term must accompany a value.
 SUPPORT = 3
 #: Share of a value's information from which a term is generalised, and removed.
 GENERALISE, REMOVE = 0.85, 0.99
@@ -55,54 +53,48 @@ def identifiers(text: Column) -> Column:
     )
 
 
-def _terms_beside(text: Column, hit: Column) -> Column:
-    """Whole terms near a span, with their positions in the text."""
-    begin = F.greatest(hit["start"] - CONTEXT, F.lit(0))
-    left = F.substring(text, begin + 1, hit["start"] - begin)
-    right = F.substring(text, hit["end"] + 1, F.lit(CONTEXT))
-    shift = lambda found, by: F.transform(
-        found, lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), F.lower(s["value"]).alias("term"))
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Store (text_key, values, terms): the distinct identifiers and terms of each distinct text."""
+    lowered = lambda found: F.array_distinct(F.transform(found, F.lower))
+    found = texts.select(
+        F.md5("text").alias("text_key"),
+        F.struct(
+            lowered(F.transform(identifiers(F.col("text")), lambda s: s["value"])).alias("values"),
+            lowered(F.regexp_extract_all("text", F.lit(TERM), 0)).alias("terms"),
+        ).alias("t"),
     )
-    whole_left = F.filter(spans.find(left, TERM, "term"), lambda s: (s["start"] > 0) | (begin == 0))
-    ends = hit["end"] + F.length(right) == F.length(text)
-    whole_right = F.filter(spans.find(right, TERM, "term"), lambda s: (s["end"] < F.length(right)) | ends)
-    return F.concat(shift(whole_left, begin), shift(whole_right, hit["end"]))
+    return storage.store(found.groupBy("text_key").agg(F.first("t").alias("t")).select("text_key", "t.*"), "text-terms")
 
 
 def disclosing_terms(texts: DataFrame) -> DataFrame:
-    """(text_key, terms): the disclosing terms of each text that has any; ``texts`` has ``text``.
+    """(text_key, terms): what each term discloses of a value in its text, for texts with such terms.
 
-    ``text_key`` is a digest of the text, so repeated texts share one row.  Copies of a context
-    count once, so that a copied document alone makes no term suspicious.
+    ``texts`` has ``text``; ``text_key`` is a digest of it, so repeated texts share one row and
+    count once.
     """
-    hits = texts.select("text", F.explode(identifiers(F.col("text"))).alias("hit"))
-    beside = storage.store(
-        hits.select(
-            F.md5("text").alias("text_key"),
-            F.lower("hit.value").alias("value"),
-            _terms_beside(F.col("text"), F.col("hit")).alias("terms"),
-        ).select("text_key", "value", F.xxhash64(F.transform("terms", lambda t: t["term"])).alias("context"), "terms"),
-        "contexts",
-    )
-    near = beside.select("value", "context", F.explode(F.array_distinct(F.transform("terms", lambda t: t["term"]))).alias("term"))
-    together = near.distinct().groupBy("value", "term").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= SUPPORT)
-    values = beside.select("value", "context").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0)).alias("term"))
-    counts = storage.store(words.groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
-    total = F.lit(float(counts.agg(F.sum("n_term")).first()[0] or 1))
-    mutual = F.log(F.col("n_both") * total / (F.col("n_value") * F.col("n_term")))
-    share = mutual / F.log(total / F.col("n_value"))
+    distinct = _distinct_texts(texts)
+    total = F.lit(float(distinct.count() or 1))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
+    n_term = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    holders = distinct.filter(F.size("values") > 0).select("text_key", F.explode("values").alias("value"), "terms")
+    n_value = holders.groupBy("value").agg(F.count("*").alias("n_value"))
+    together = holders.select("text_key", "value", F.explode("terms").alias("term"))
+    n_both = together.groupBy("value", "term").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= SUPPORT)
+    overall = F.col("n_value") / total
+    given_term = F.col("n_both") / F.col("n_term")
+    share = 1 - F.log(given_term) / F.nullif(F.log(overall), F.lit(0.0))
     disclosing = (
-        together.join(values, "value")
-        .join(counts, "term")
-        .select("value", "term", share.alias("share"))
-        .filter(F.col("share") >= GENERALISE)
+        n_both.join(n_value, "value").join(n_term, "term").select("value", "term", share.alias("share")).filter(F.col("share") >= GENERALISE)
     )
-    places = beside.select("text_key", "value", F.explode("terms").alias("t")).select("text_key", "value", "t.*")
-    found = places.join(disclosing, ["value", "term"]).groupBy("text_key", "start", "end", "term").agg(F.max("share").alias("share"))
-    action = F.when(F.col("share") >= REMOVE, "removed").otherwise("term")
-    span = F.struct("start", "end", action.alias("kind"), F.col("term").alias("value"))
-    return found.groupBy("text_key").agg(F.collect_list(span).alias("terms"))
+    found = together.join(disclosing, ["value", "term"]).groupBy("text_key", "term").agg(F.max("share").alias("share"))
+    return found.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "share"))).alias("terms"))
+
+
+def _places(text: Column, terms: Column) -> Column:
+    """Spans of all occurrences of the given terms in a text."""
+    share = lambda word: F.try_element_at(terms, F.lower(word))
+    found = spans.find(text, TERM, "term", lambda word: share(word).isNotNull())
+    return F.transform(found, lambda s: F.when(share(s["value"]) >= REMOVE, s.withField("kind", F.lit("removed"))).otherwise(s))
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", keep_text: bool = False) -> DataFrame:
@@ -114,9 +106,12 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", keep_text: bool
     text = F.coalesce(F.col(text_col), F.lit(""))
     terms = disclosing_terms(docs.select(text.alias("text")))
     rows = docs.withColumns({"base": identifiers(text), "text_key": F.md5(text)})
-    rows = (rows if keep_text else rows.drop(text_col)).join(terms, "text_key", "left")
-    apart = F.filter(F.coalesce("terms", spans.none()), lambda t: ~spans.overlaps(t, F.col("base")))
-    return rows.withColumn("extra", F.array_sort(apart)).drop("terms", "text_key")
+    if not keep_text:
+        rows = rows.withColumn(text_col, F.when(F.size("base") > 0, F.col(text_col)))
+    rows = rows.join(terms, "text_key", "left")
+    places = F.when(F.col("terms").isNotNull(), _places(F.col(text_col), F.col("terms"))).otherwise(spans.none())
+    rows = rows.withColumn("extra", F.filter(places, lambda t: ~spans.overlaps(t, F.col("base")))).drop("terms", "text_key")
+    return rows if keep_text else rows.drop(text_col)
 
 
 def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 SPAN = "struct<start:int,end:int,kind:string,value:string>"
 
 
-def find(text: Column, pattern: str, kind: str) -> Column:
+def find(text: Column, pattern: str, kind: str, wanted: Callable[[Column], Column] | None = None) -> Column:
     """The leftmost, non-overlapping matches of a pattern that never matches nothing.
 
     Matches and the text between them are taken apart, and their lengths add up to positions.
+    With ``wanted``, only the matches for which it is true are listed.
     """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("hit"))
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
@@ -26,7 +27,10 @@ def find(text: Column, pattern: str, kind: str) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.length(part["hit"])
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part["hit"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+        found = F.concat(state["found"], F.array(span))
+        if wanted:
+            found = F.when(wanted(part["hit"]), found).otherwise(state["found"])
+        return F.struct(end.alias("at"), found.alias("found"))
 
     hits = F.filter(parts, lambda p: p["hit"].isNotNull())
     return F.aggregate(hits, nothing, step, lambda s: s["found"])
