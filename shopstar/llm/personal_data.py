@@ -70,12 +70,11 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
     """(text_key, terms): what each term discloses of a value in its text, for texts with such terms.
 
     ``texts`` has ``text``; ``text_key`` is a digest of it, so repeated texts share one row and
-    count once.
+    count once.  Terms and values are counted by the distinct texts that hold them.
     """
     distinct = _distinct_texts(texts)
     total = F.lit(float(distinct.count() or 1))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
-    n_term = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    n_term = distinct.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     holders = distinct.filter(F.size("values") > 0).select("text_key", F.explode("values").alias("value"), "terms")
     n_value = holders.groupBy("value").agg(F.count("*").alias("n_value"))
     together = holders.select("text_key", "value", F.explode("terms").alias("term"))
