@@ -22,8 +22,9 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 TERM = r"[\p{L}\p{N}]{3,}+"
 
-#: Distinct texts in which a term must accompany a value.
-SUPPORT = 3
+#: Texts added to those of every term, with the value as often as in the whole corpus; the fewer
+#: texts a term has, the more this lowers what it discloses.
+PRIOR = 0.5
 #: Share of a value's information from which a term is generalised, and removed.
 GENERALISE, REMOVE = 0.85, 0.99
 
@@ -78,9 +79,9 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
     holders = distinct.filter(F.size("values") > 0).select("text_key", F.explode("values").alias("value"), "terms")
     n_value = holders.groupBy("value").agg(F.count("*").alias("n_value"))
     together = holders.select("text_key", "value", F.explode("terms").alias("term"))
-    n_both = together.groupBy("value", "term").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= SUPPORT)
+    n_both = together.groupBy("value", "term").agg(F.count("*").alias("n_both"))
     overall = F.col("n_value") / total
-    given_term = F.col("n_both") / F.col("n_term")
+    given_term = (F.col("n_both") + PRIOR * overall) / (F.col("n_term") + PRIOR)
     share = 1 - F.log(given_term) / F.nullif(F.log(overall), F.lit(0.0))
     disclosing = (
         n_both.join(n_value, "value").join(n_term, "term").select("value", "term", share.alias("share")).filter(F.col("share") >= GENERALISE)
