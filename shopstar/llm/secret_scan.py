@@ -29,11 +29,15 @@ UNSEEN = 0.1
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 
 
+def _assigned(span: Column) -> Column:
+    """What stands behind the keyword of an assignment."""
+    return F.regexp_extract(span["value"], r"[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)$", 1)
+
+
 def credentials(text: Column) -> Column:
     """Spans that the patterns mark, by start and then by kind."""
-    value = lambda s: F.regexp_extract(s["value"], r"[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)$", 1)
     assign = F.when(
-        text.rlike("[:=]"), F.filter(spans.find(text, ASSIGN, "assign"), lambda s: F.length(value(s)) >= 8)
+        text.rlike("[:=]"), F.filter(spans.find(text, ASSIGN, "assign"), lambda s: F.length(_assigned(s)) >= 8)
     ).otherwise(spans.none())
     access = F.when(F.contains(text, F.lit("AKIA")), spans.find(text, ACCESS, "access")).otherwise(spans.none())
     rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
@@ -61,7 +65,7 @@ def pair_scores(docs: DataFrame) -> list[float]:
     key = r"[A-Za-z0-9+/_=-]{4,}+"
     marked = docs.filter(F.size("base") > 0)
     strings = lambda text: F.regexp_extract_all(text, F.lit(key), 0)
-    own = F.transform("base", lambda s: F.regexp_replace(s["value"], r"^.*[:=\"' ]", ""))
+    own = F.transform("base", lambda s: F.when(s["kind"] == "assign", _assigned(s)).otherwise(s["value"]))
     rest = spans.replace(F.col("text"), F.col("base"), lambda s: F.lit(" "))
     samples = marked.select(F.lit(True).alias("secret"), F.explode(F.array_distinct(own)).alias("s")).unionByName(
         marked.select(F.lit(False).alias("secret"), F.explode(F.array_distinct(strings(rest))).alias("s"))
