@@ -2,7 +2,8 @@
 
 Two Markov models of character pairs are trained on the corpus itself: one on strings that
 the patterns have marked as secrets, one on the ordinary words and identifiers of the same
-documents.  A string whose likelihood under the first is clearly higher is a secret too.
+documents.  A string whose likelihood under the first is clearly higher is a secret too.  Keys
+may hold any letters and digits, so the first model starts from an even spread over them.
 """
 
 from __future__ import annotations
@@ -20,12 +21,10 @@ ASSIGN = (
 ACCESS = r"AKIA[A-Z0-9]{12,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 KINDS = ("assign", "access", "hex")
-#: Strings that are judged by the character models: runs of key characters with a digit and a letter.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
-#: Mean log-likelihood ratio for each character pair from which a string is a secret.
-THRESHOLD = 0.4
-#: Added to every pair's count.
-UNSEEN = 0.1
+#: Log-likelihood ratio of a whole string from which it is a secret.
+THRESHOLD = 12.0
+#: Added to the count of every pair, and in secrets to that of every pair of letters and digits.
+UNSEEN, EVEN = 0.1, 1.0
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 
 
@@ -60,23 +59,30 @@ def pair_scores(docs: DataFrame) -> list[float]:
 
     ``docs`` has ``text`` and ``base`` (its spans).  The samples are all strings of the
     documents with a marked credential: the credentials' own strings, and the other strings of
-    four characters or more.  A pair that neither sample holds says nothing, so without samples no string is random.
+    four characters or more.  These also count in capitals and joined as identifiers join words.
+    Two symbols in a row say nothing, and neither does a character that no sample holds, so
+    without samples no string is random.
     """
     key = r"[A-Za-z0-9+/_=-]{4,}+"
     marked = docs.filter(F.size("base") > 0)
     strings = lambda text: F.regexp_extract_all(text, F.lit(key), 0)
     own = F.transform("base", lambda s: F.when(s["kind"] == "assign", _assigned(s)).otherwise(s["value"]))
     rest = spans.replace(F.col("text"), F.col("base"), lambda s: F.lit(" "))
+    joined = lambda s: F.concat(s, F.initcap(s), F.lit("_"), s, F.lit("-"), s, F.lit("/"), F.initcap(s))
+    ordinary = F.flatten(F.transform(F.array_distinct(strings(rest)), lambda s: F.array(s, F.upper(s), joined(s))))
     samples = marked.select(F.lit(True).alias("secret"), F.explode(F.array_distinct(own)).alias("s")).unionByName(
-        marked.select(F.lit(False).alias("secret"), F.explode(F.array_distinct(strings(rest))).alias("s"))
+        marked.select(F.lit(False).alias("secret"), F.explode(ordinary).alias("s"))
     )
     size = len(ALPHABET) + 1
     counted = samples.select("secret", F.explode(_pairs(F.col("s"))).alias("pair")).groupBy("secret", "pair").count().collect()
     seen = {(r.secret, r.pair): r["count"] for r in counted}
     rows = {(kind, a): sum(seen.get((kind, a * size + b), 0) for b in range(size)) for kind in (True, False) for a in range(size)}
-    chance = lambda kind, pair: (seen.get((kind, pair), 0) + UNSEEN) / (rows[kind, pair // size] + UNSEEN * size)
-    known = {pair for _, pair in seen}
-    return [math.log(chance(True, p) / chance(False, p)) if p in known else 0.0 for p in range(size * size)]
+    plain = lambda place: 0 < place <= ALPHABET.index("9") + 1
+    even = lambda kind, pair: EVEN if kind and plain(pair // size) and plain(pair % size) else UNSEEN
+    whole = {(kind, a): rows[kind, a] + sum(even(kind, a * size + b) for b in range(size)) for kind, a in rows}
+    chance = lambda kind, pair: (seen.get((kind, pair), 0) + even(kind, pair)) / whole[kind, pair // size]
+    says = lambda pair: (rows[True, pair // size] or rows[False, pair // size]) and (plain(pair // size) or plain(pair % size))
+    return [math.log(chance(True, p) / chance(False, p)) if says(p) else 0.0 for p in range(size * size)]
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -89,11 +95,13 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ratios = pair_scores(docs.select(text.alias("text"), credentials(text).alias("base")))
     table = F.split(F.lit(",".join(f"{r:.6f}" for r in ratios)), ",").cast("array<double>")
 
-    def mean_ratio(value: Column) -> Column:
-        total = F.aggregate(_pairs(value), F.lit(0.0), lambda t, p: t + F.get(table, p))
-        return total / (F.length(value) - 1)
-
-    strings = spans.find(text, CANDIDATE, "random")
+    ratio = lambda value: F.aggregate(_pairs(value), F.lit(0.0), lambda t, p: t + F.get(table, p))
+    highest = max(ratios)
+    if highest > 0:
+        # Shorter strings stay below the threshold whatever their pairs are.
+        least = 1 + math.ceil(THRESHOLD / highest)
+        strings = spans.find(text, rf"[A-Za-z0-9+/_=-]{{{least},}}+", "random", lambda value: ratio(value) >= THRESHOLD)
+    else:
+        strings = spans.none()
     rows = docs.withColumns({"base": credentials(text), "extra": strings}).drop(text_col)
-    apart = lambda s: ~spans.overlaps(s, F.col("base")) & (mean_ratio(s["value"]) >= THRESHOLD)
-    return rows.withColumn("extra", F.filter("extra", apart))
+    return rows.withColumn("extra", F.filter("extra", lambda s: ~spans.overlaps(s, F.col("base"))))
