@@ -17,10 +17,12 @@ from shopstar.llm import (
     packing,
     personal_data,
     quality,
+    quality_rules,
     secret_scan,
     spans,
     toxicity,
     url_filter,
+    vector_codes,
     vector_search,
 )
 from shopstar.tables import read_table
@@ -115,3 +117,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document stands in the training sequences."""
     return packing.pack(read_table(spark, data_dir, "documents"), with_ids=False).drop("ids")
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four codebook entries, with what the compression loses."""
+    coded, books = vector_codes.encode(read_table(spark, data_dir, "embeddings"))
+    found = vector_codes.with_label_error(coded)
+    digest = F.lit(vector_codes.digest(books))
+    return found.select(F.col("id").alias("vec_id"), "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are prose worth keeping, and the counts that the rules look at."""
+    short_or_repetitive = lambda c: (c["n_words"] < 50) | (100 * c["n_repeat_words"] > 50 * c["n_words"])
+    judged = quality_rules.judge(read_table(spark, data_dir, "documents").select("doc_id", "text"), fails=short_or_repetitive)
+    return judged.select("doc_id", "counts.*", F.col("failed").alias("base_failed"), "kept")
