@@ -52,7 +52,7 @@ def main(argv=None) -> None:
     lake = Lake(spark, args.lake, files_per_date=args.files_per_date)
     if args.command == "ingest":
         wanted = [parse_run_date(d) for d in args.dates] or None
-        for dataset, columns, dates in ingest_dates(spark, args.source, lake, wanted):
+        for dataset, columns, dates in ingest_dates(spark, args.source, lake, wanted, with_lineage=True):
             print(json.dumps({"dataset": dataset, "columns": columns, "dates": len(dates)}))
     elif args.command == "daily":
         feeds = _bronze_feeds(lake)

@@ -12,24 +12,29 @@ def pivot_latest(
     df: DataFrame,
     keys: Sequence[str],
     key_col: str,
-    value_col: str,
+    value_col: str | Mapping[str, str],
     order: Column,
     columns: Mapping[str, str],
+    more: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per ``keys`` and one column per entry of ``columns`` (raw key -> column name).
 
     Each column holds the value whose ``order`` is greatest among the rows of that key.
+    ``value_col`` names the column of values, or one for each raw key; where they are numbers, and
+    ``order`` is one too, rows are aggregated by hashing without a sort.  ``more`` holds further
+    aggregates by name.
     Rows with a null value should be removed by the caller when nulls must not win.
     The pivot is a single aggregation of conditional ``max_by``s: one shuffle on ``keys``
     with a map-side partial aggregate, instead of ``pivot``'s two aggregation passes.
     Every requested column exists even when no row carries its key.
     """
     kept = df.where(F.col(key_col).isin(list(columns)))
+    value_of = value_col if isinstance(value_col, Mapping) else dict.fromkeys(columns, value_col)
     aggs = [
-        F.max_by(F.col(value_col), F.when(F.col(key_col) == raw, order)).alias(name)
+        F.max_by(F.col(value_of[raw]), F.when(F.col(key_col) == raw, order)).alias(name)
         for raw, name in columns.items()
     ]
-    return kept.groupBy(*keys).agg(*aggs)
+    return kept.groupBy(*keys).agg(*aggs, *[column.alias(name) for name, column in (more or {}).items()])
 
 
 def latest_entries(

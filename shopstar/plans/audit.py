@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopstar.functions.calendar import hour_key, parse_wall_clock
-from shopstar.functions.numbers import parse_amount
+from shopstar.functions.numbers import as_long, parse_amount
 from shopstar.functions.text import clean_text
 from shopstar.operators.integrity import count_by_date, duplicate_key_rows, missing_foreign_keys, orphan_rows
 from shopstar.plans.silver import is_line_metadata
@@ -160,7 +160,7 @@ def id_agreement(staff: DataFrame) -> DataFrame:
     def differs(copy: str) -> Column:
         if copy not in staff.columns:
             return F.lit(0).cast("long")
-        return F.count_if(~F.col(copy).cast("long").eqNullSafe(F.col("order_id").cast("long")))
+        return F.count_if(~as_long(staff, copy).eqNullSafe(as_long(staff, "order_id")))
 
     return staff.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("rows"), differs("order_id_x").alias("mismatch_x"), differs("order_id_y").alias("mismatch_y")
@@ -365,13 +365,13 @@ def assignment_hours_outside_orders(model: StarSchema) -> DataFrame:
 
 def _row_faults(staff: DataFrame) -> Column:
     """The reasons why a raw staff row cannot feed the star schema; an empty array for a good row."""
-    order_id = F.col("order_id").cast("long")
+    order_id = as_long(staff, "order_id")
     total = F.col("total_value")
 
     def copy_differs(copy: str) -> Column:
         if copy not in staff.columns:
             return F.lit(False)
-        return ~F.col(copy).cast("long").eqNullSafe(order_id)
+        return ~as_long(staff, copy).eqNullSafe(order_id)
 
     reasons = [
         ("null_order_id", order_id.isNull()),
@@ -386,7 +386,7 @@ def _row_faults(staff: DataFrame) -> Column:
 def quarantine_reasons(staff: DataFrame) -> DataFrame:
     """Every reason a raw staff row cannot feed the star schema, one row per (row, reason)."""
     return staff.select(
-        "run_date", "line_no", F.explode(_row_faults(staff)).alias("reason"), F.col("order_id").cast("long").alias("order_id")
+        "run_date", "line_no", F.explode(_row_faults(staff)).alias("reason"), as_long(staff, "order_id").alias("order_id")
     )
 
 

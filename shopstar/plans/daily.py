@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.operators.assertions import assert_unique
-from shopstar.plans import audit, gold, silver
+from shopstar.plans import audit, gold, lineage, silver
 from shopstar.plans.model import BRONZE_DATASETS, GATED_TABLES, GOLD_TABLES, SILVER_TABLES, StarSchema
 from shopstar.sources.snapshots import Lake, date_range, parse_run_date
+from shopstar.sources.versions import VersionedLake
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ def bronze_rows(feed: DataFrame) -> DataFrame:
     """A feed as Bronze: every source column as nullable text, plus run_date and line_no."""
     keep = ("run_date", "line_no")
     return feed.select(
-        *[F.col(c).cast("string").alias(c) for c in feed.columns if c not in keep],
+        *[F.col(c) if c == "ingestion_timestamp" else F.col(c).cast("string").alias(c) for c in feed.columns if c not in keep],
         F.col("run_date").cast("date").alias("run_date"),
         F.col("line_no").cast("long").alias("line_no"),
     )
@@ -74,21 +75,22 @@ def build_dates(
     ``orders_with_staff_assignment``, ``post_with_hours``) to its rows with ``run_date``
     and ``line_no``.  ``on_written(layer, table)`` is called after each table write, for
     progress reporting.  With ``write_bronze`` off, ``feeds`` are taken to be the lake's
-    own Bronze tables (already ingested) and are not copied again.
+    own Bronze tables (already ingested) and are not copied again.  If Bronze tells the source file
+    and load time of its rows, so do all Silver and Gold tables.
     """
     dates = sorted({parse_run_date(d) for d in dates})
     run_id = uuid.uuid4().hex
     lake.mark_started(dates, run_id)
 
     def written(layer: str, table: str, df: DataFrame, **kw) -> None:
-        lake.write(df, layer, table, dates, **kw)
+        lake.write(lineage.stored(df), layer, table, dates, **kw)
         if on_written is not None:
             on_written(layer, table)
 
     if write_bronze:
         for ds in BRONZE_DATASETS:
             written("bronze", ds, bronze_rows(feeds[ds]))
-    bronze = {ds: lake.read("bronze", ds, dates) for ds in BRONZE_DATASETS}
+    bronze = {ds: lineage.with_origin(lake.read("bronze", ds, dates)) for ds in BRONZE_DATASETS}
 
     staff_in, agreement = silver.observe_id_agreement(bronze["orders_with_staff_assignment"])
     silver_frames = {
@@ -100,7 +102,7 @@ def build_dates(
     for name, df in silver_frames.items():
         written("silver", name, df)
     silver.warn_id_agreement(agreement)
-    s = {name: lake.read("silver", name, dates) for name in SILVER_TABLES}
+    s = {name: lineage.with_origin(lake.read("silver", name, dates)) for name in SILVER_TABLES}
 
     written("gold", "dim_staff", gold.dim_staff(s["silver_staff_assignment"]))
     written("gold", "dim_time", gold.dim_time(s["silver_posts"], s["silver_staff_assignment"]))
@@ -153,6 +155,42 @@ def build_dates(
     return report
 
 
+def build_lines(lake: Lake, dates: Sequence) -> None:
+    """Build only Silver and the line fact of ``dates`` from the lake's Bronze, without gate or audit.
+
+    For line reports that are wanted before the day's staff export is complete.
+    """
+    bronze = {ds: lineage.with_origin(lake.read("bronze", ds, dates)) for ds in BRONZE_DATASETS}
+    for name, build, source in (
+        ("silver_order_items", silver.silver_order_items, "order_items"),
+        ("silver_order_itemmeta", silver.silver_order_itemmeta, "order_itemmeta"),
+        ("silver_staff_assignment", silver.silver_staff_assignment, "orders_with_staff_assignment"),
+        ("silver_posts", silver.silver_posts, "post_with_hours"),
+    ):
+        lake.write(lineage.stored(build(bronze[source])), "silver", name, dates)
+    lines, meta = (lineage.with_origin(lake.read("silver", name, dates)) for name in ("silver_order_items", "silver_order_itemmeta"))
+    lake.write(lineage.stored(gold.fact_order_items(lines, meta)), "gold", "fact_order_items", dates)
+
+
+def publish_dates(
+    spark: SparkSession,
+    lake: VersionedLake,
+    feeds: Mapping[str, DataFrame],
+    dates: Sequence,
+    on_written: Callable[[str, str], None] | None = None,
+) -> list[dt.date]:
+    """Build ``dates`` aside and publish those whose ten tables are all written; returns them.
+
+    A date that fails the order gate keeps the version it has, and so do all dates if the build
+    stops part-way.
+    """
+    build = lake.new_build()
+    missing = {day for day, _, written, _ in build_dates(spark, build, feeds, dates, on_written) if not written}
+    whole = sorted({parse_run_date(d) for d in dates} - missing)
+    lake.publish(build, whole)
+    return whole
+
+
 REPORT_SCHEMA = "run_date date, table_name string, written boolean, row_count bigint"
 
 

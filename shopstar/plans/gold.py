@@ -1,7 +1,9 @@
 """Gold star schema: order, hour and staff dimensions and three facts, per run date.
 
 Every table carries ``run_date`` and is keyed within it, so all days are built by one
-set of jobs: aggregations group by (run_date, key) and joins match on both.
+set of jobs: aggregations group by (run_date, key) and joins match on both.  Where Silver rows
+carry their origin (see :mod:`shopstar.plans.lineage`), each Gold row takes over that of the row
+it comes from.
 """
 
 from __future__ import annotations
@@ -20,13 +22,23 @@ DIM_TIME_COLUMNS = (
 )
 
 
+# Columns of Silver order lines and metadata that the line fact names itself.
+_LINE_COLUMNS = {
+    "run_date", "line_no", "order_item_id", "order_id", "order_item_name", "order_item_color", "order_item_size", "_origin",
+}
+
+
+def _origin(table: DataFrame) -> list[str]:
+    return [c for c in table.columns if c == "_origin"]
+
+
 def dim_order_candidates(silver_staff: DataFrame) -> DataFrame:
     """The first staff row (smallest ``line_no``) of each order per day, before the gate."""
     first = pick_row(
         silver_staff.where(F.col("order_id").isNotNull()),
         ["run_date", "order_id"],
         [F.col("line_no")],
-        ["fecha", "store_name", "num_items", "total_value"],
+        ["fecha", "store_name", "num_items", "total_value", *_origin(silver_staff)],
     )
     return first.select(
         "run_date",
@@ -37,6 +49,7 @@ def dim_order_candidates(silver_staff: DataFrame) -> DataFrame:
         "store_name",
         "num_items",
         "total_value",
+        *_origin(silver_staff),
     )
 
 
@@ -92,14 +105,11 @@ def _hour_rows(candidates: DataFrame) -> DataFrame:
     ``candidates`` has run_date, ts and an ordering struct ``pos``.  The chosen ``ts`` is the
     first one seen in the hour (by ``pos``), not the minimum and not the start of the hour.
     """
-    hours = (
-        candidates.where(F.col("ts").isNotNull())
-        .groupBy("run_date", hour_key("ts").alias("time_id"))
-        .agg(F.min_by("ts", "pos").alias("ts"))
-    )
+    first = [F.min_by(c, "pos").alias(c) for c in ("ts", *_origin(candidates))]
+    hours = candidates.where(F.col("ts").isNotNull()).groupBy("run_date", hour_key("ts").alias("time_id")).agg(*first)
     attrs = calendar_columns("ts")
     attrs.pop("time_id")
-    return hours.select("run_date", "time_id", "ts", *[c.alias(n) for n, c in attrs.items()])
+    return hours.select("run_date", "time_id", "ts", *[c.alias(n) for n, c in attrs.items()], *_origin(candidates))
 
 
 def dim_time(silver_posts: DataFrame, silver_staff: DataFrame | None = None) -> DataFrame:
@@ -109,7 +119,10 @@ def dim_time(silver_posts: DataFrame, silver_staff: DataFrame | None = None) ->
     No missing hours are filled in.
     """
     cands = silver_posts.select(
-        "run_date", F.col("order_timestamp").alias("ts"), F.struct(F.lit(0).alias("src"), "line_no").alias("pos")
+        "run_date",
+        F.col("order_timestamp").alias("ts"),
+        F.struct(F.lit(0).alias("src"), "line_no").alias("pos"),
+        *_origin(silver_posts),
     )
     if silver_staff is not None:
         cands = cands.unionByName(
@@ -117,6 +130,7 @@ def dim_time(silver_posts: DataFrame, silver_staff: DataFrame | None = None) ->
                 "run_date",
                 F.col("assignment_timestamp").alias("ts"),
                 F.struct(F.lit(1).alias("src"), "line_no").alias("pos"),
+                *_origin(silver_staff),
             )
         )
     return _hour_rows(cands)
@@ -132,7 +146,7 @@ def dim_staff(silver_staff: DataFrame) -> DataFrame:
         silver_staff.where(F.col("staff_id").isNotNull())
         .groupBy("run_date", "staff_id")
         .agg(
-            F.min_by(F.struct("staff_name", "store_name"), "line_no").alias("first"),
+            F.min_by(F.struct("staff_name", "store_name", *_origin(silver_staff)), "line_no").alias("first"),
             F.min("assignment_timestamp").alias("first_seen_date"),
             F.max("assignment_timestamp").alias("last_seen_date"),
         )
@@ -145,6 +159,7 @@ def dim_staff(silver_staff: DataFrame) -> DataFrame:
         title_case("first.staff_name").alias("staff_name_clean"),
         "first_seen_date",
         "last_seen_date",
+        *[f"first.{c}" for c in _origin(silver_staff)],
     )
 
 
@@ -152,9 +167,13 @@ def fact_order_items(silver_items: DataFrame, silver_meta: DataFrame) -> DataFra
     """Every Silver line of a day with that day's pivoted metadata, unit price and total with tax.
 
     The metadata side is unique per (run_date, order_item_id), so the left join keeps the
-    line count.  Both sides are fact-sized, so no broadcast is hinted.
+    line count.  Both sides are fact-sized, so no broadcast is hinted.  Columns that the exports
+    have gained stay as Silver holds them.
     """
-    joined = silver_items.join(silver_meta, ["run_date", "order_item_id"], "left")
+    taken = {"unit_price", "total_with_tax", *(c for c in silver_meta.columns if c not in _LINE_COLUMNS)}
+    new = {c: f"source_{c}" if c.lower() in taken else c for c in silver_items.columns if c not in _LINE_COLUMNS}
+    lines = silver_items.withColumnsRenamed(new)
+    joined = lines.join(silver_meta.drop("_origin"), ["run_date", "order_item_id"], "left")
     return joined.select(
         "run_date",
         "line_no",
@@ -172,13 +191,17 @@ def fact_order_items(silver_items: DataFrame, silver_meta: DataFrame) -> DataFra
         "line_subtotal_tax",
         unit_price("line_total", "quantity").alias("unit_price"),
         total_with_tax("line_total", "line_tax").alias("total_with_tax"),
+        *[f"`{c}`" for c in new.values()],
+        *_origin(silver_items),
     )
 
 
 def fact_orders_time(silver_posts: DataFrame) -> DataFrame:
     """Distinct (order, order time) pairs per day, nulls kept, with the hour key."""
-    pairs = silver_posts.select("run_date", "order_id", "order_timestamp").distinct()
-    return pairs.select("run_date", "order_id", "order_timestamp", hour_key("order_timestamp").alias("time_id"))
+    key = ["run_date", "order_id", "order_timestamp"]
+    first = [F.min_by(c, "line_no").alias(c) for c in _origin(silver_posts)]
+    pairs = silver_posts.groupBy(*key).agg(*first) if first else silver_posts.select(*key).distinct()
+    return pairs.select(*key, hour_key("order_timestamp").alias("time_id"), *_origin(silver_posts))
 
 
 def fact_staff_orders(silver_staff: DataFrame) -> DataFrame:
@@ -193,4 +216,5 @@ def fact_staff_orders(silver_staff: DataFrame) -> DataFrame:
         "total_value",
         hour_key("assignment_timestamp").alias("assignment_time_id"),
         F.lit(1).cast("long").alias("orders_handled"),
+        *_origin(silver_staff),
     )

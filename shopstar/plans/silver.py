@@ -36,6 +36,33 @@ ITEMMETA_AMOUNTS = ("line_subtotal", "line_subtotal_tax", "line_tax", "line_tota
 STAFF_REQUIRED = ("order_id", "store_name", "staff_id", "staff_name", "num_items", "total_value", "fecha", "post_date")
 POSITION = ("run_date", "line_no")
 
+# The columns each export is known to have.  Any other column is new: Silver passes it on.
+EXPORT_COLUMNS = {
+    "order_items": ("order_item_id", "order_item_name", "order_item_type", "order_id"),
+    "orders_with_staff_assignment": (
+        "order_id_x", "order_id_y", "order_id", "ID", "store_name", "staff_id", "staff_name", "num_items", "total_value",
+        "fecha", "post_date", "post_author", "post_title", "post_content", "post_status", "post_type", "is_virtual",
+    ),
+    "post_with_hours": (
+        "ID", "post_date", "post_modified", "post_title", "post_status", "post_type", "post_content", "post_excerpt",
+        "post_parent", "guid", "to_ping", "pinged", "post_content_filtered", "post_mime_type", "comment_status", "ping_status",
+    ),
+}
+
+
+def with_new_columns(silver: DataFrame, feed: DataFrame, dataset: str, columns: list[Column]) -> DataFrame:
+    """Select a Silver table's own ``columns``, then the feed's new ones as unchanged text.
+
+    A new column whose name the table already has is called ``source_<name>``.  The origin that a
+    feed with lineage carries stays with its row.
+    """
+    own = silver.select(*columns).columns
+    taken = {c.lower() for c in own}
+    known = {c.lower() for c in (*EXPORT_COLUMNS[dataset], *POSITION, "_origin")}
+    new = [c for c in feed.columns if c.lower() not in known]
+    named = [F.col(f"`{c}`").cast("string").alias(f"source_{c}" if c.lower() in taken else c) for c in new]
+    return silver.select(*columns, *named, *[c for c in feed.columns if c == "_origin"])
+
 
 def require_columns(df: DataFrame, required, table: str) -> None:
     """Fail before any work when a required input column is missing, naming every one."""
@@ -62,15 +89,16 @@ def silver_order_items(items: DataFrame) -> DataFrame:
     """
     require_columns(items, (*POSITION, "order_item_id", "order_item_name", "order_id"), "order_items")
     name, colour, size = split_descriptor(_text(items, "order_item_name"))
-    return items.select(
-        "run_date",
-        "line_no",
+    columns = [
+        F.col("run_date"),
+        F.col("line_no"),
         as_long(items, "order_item_id").alias("order_item_id"),
         as_long(items, "order_id").alias("order_id"),
         name.alias("order_item_name"),
         colour.alias("order_item_color"),
         size.alias("order_item_size"),
-    )
+    ]
+    return with_new_columns(items, items, "order_items", columns)
 
 
 def is_line_metadata(meta: DataFrame) -> Column:
@@ -89,25 +117,28 @@ def silver_order_itemmeta(meta: DataFrame) -> DataFrame:
     """
     require_columns(meta, (*POSITION, "order_item_id", "meta_key", "meta_value"), "order_itemmeta")
     present = meta.where(F.col("order_item_id").isNotNull() & F.col("meta_value").isNotNull())
+    # One file a day feeds this table, so its name and load time are the same for all rows of a key.
+    source = [F.col(f"_origin.{c}").alias(c) for c in ("source_file", "ingestion_timestamp") if "_origin" in meta.columns]
     keyed = present.select(
         "run_date",
         "line_no",
         as_long(meta, "order_item_id").alias("order_item_id"),
         clean_text(_text(meta, "meta_key")).alias("meta_key"),
         "meta_value",
+        *source,
     ).where(F.col("meta_key").isin(list(ITEMMETA_COLUMNS)))
-    cleaned = keyed.withColumn("meta_value", clean_text(_text(meta, "meta_value")))
-    wide = pivot_latest(
-        cleaned, ["run_date", "order_item_id"], "meta_key", "meta_value", F.col("line_no"), ITEMMETA_COLUMNS
-    )
-    return wide.select(
-        "run_date",
-        "order_item_id",
-        *[parse_amount(F.col(c)).alias(c) for c in ("line_subtotal", "line_subtotal_tax", "line_tax", "line_total")],
-        parse_integer(F.col("product_id")).alias("product_id"),
-        parse_integer(F.col("quantity")).alias("quantity"),
-        parse_integer(F.col("variation_id")).alias("variation_id"),
+    # Values are parsed first: numbers are aggregated in place, texts would have to be sorted.
+    text, integers = clean_text(_text(meta, "meta_value")), [raw for raw, name in ITEMMETA_COLUMNS.items() if name in ITEMMETA_INTEGERS]
+    is_integer = F.col("meta_key").isin(integers)
+    parsed = keyed.withColumns(
+        {"integer": F.when(is_integer, parse_integer(text)), "amount": F.when(~is_integer, parse_amount(text))}
     )
+    values = {raw: "integer" if raw in integers else "amount" for raw in ITEMMETA_COLUMNS}
+    keys = ["run_date", "order_item_id", *(["source_file", "ingestion_timestamp"] if source else [])]
+    last = {"source_line": F.max("line_no")} if source else {}
+    wide = pivot_latest(parsed, keys, "meta_key", values, F.col("line_no"), ITEMMETA_COLUMNS, last)
+    origin = [F.struct("source_line", "source_file", "ingestion_timestamp").alias("_origin")] if source else []
+    return wide.select("run_date", "order_item_id", *ITEMMETA_AMOUNTS, "product_id", "quantity", "variation_id", *origin)
 
 
 def silver_staff_assignment(staff: DataFrame) -> DataFrame:
@@ -119,9 +150,9 @@ def silver_staff_assignment(staff: DataFrame) -> DataFrame:
     separately and never repairs ``order_id``.
     """
     require_columns(staff, (*POSITION, *STAFF_REQUIRED), "orders_with_staff_assignment")
-    return staff.select(
-        "run_date",
-        "line_no",
+    columns = [
+        F.col("run_date"),
+        F.col("line_no"),
         as_long(staff, "order_id").alias("order_id"),
         clean_text(_text(staff, "store_name")).alias("store_name"),
         as_long(staff, "staff_id").alias("staff_id"),
@@ -131,7 +162,8 @@ def silver_staff_assignment(staff: DataFrame) -> DataFrame:
         _wall_clock(staff, "fecha").alias("fecha"),
         _wall_clock(staff, "post_date").alias("assignment_timestamp"),
         _text(staff, "post_date").alias("post_date"),
-    )
+    ]
+    return with_new_columns(staff, staff, "orders_with_staff_assignment", columns)
 
 
 def observe_id_agreement(staff: DataFrame) -> tuple[DataFrame, Observation]:
@@ -145,7 +177,7 @@ def observe_id_agreement(staff: DataFrame) -> tuple[DataFrame, Observation]:
     exprs = [F.count(F.lit(1)).alias("rows")]
     for copy in ("order_id_x", "order_id_y"):
         if copy in staff.columns:
-            exprs.append(F.count_if(~F.col(copy).cast("long").eqNullSafe(F.col("order_id").cast("long"))).alias(copy))
+            exprs.append(F.count_if(~as_long(staff, copy).eqNullSafe(as_long(staff, "order_id"))).alias(copy))
     return staff.observe(obs, *exprs), obs
 
 
@@ -168,12 +200,13 @@ def silver_posts(posts: DataFrame) -> DataFrame:
     The equality filter is on a raw column, so it is pushed down to the Parquet scan.
     """
     require_columns(posts, (*POSITION, "ID", "post_type", "post_date", "post_title", "post_status"), "post_with_hours")
-    return posts.where(F.col("post_type") == "shop_order").select(
-        "run_date",
-        "line_no",
+    columns = [
+        F.col("run_date"),
+        F.col("line_no"),
         as_long(posts, "ID").alias("order_id"),
         _text(posts, "post_date").alias("post_date"),
         _wall_clock(posts, "post_date").alias("order_timestamp"),
         clean_text(_text(posts, "post_title")).alias("post_title"),
         clean_text(_text(posts, "post_status")).alias("post_status"),
-    )
+    ]
+    return with_new_columns(posts.where(F.col("post_type") == "shop_order"), posts, "post_with_hours", columns)

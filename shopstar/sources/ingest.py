@@ -11,8 +11,9 @@ dates that were ingested.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ MULTI_LINE_DEFAULT = {
     "orders_with_staff_assignment": True,
     "post_with_hours": True,
 }
-HEADER_READERS = 16  # headers read at a time
+# Lineage of Bronze rows: the name of their file and when it was loaded.
+LOADED = ("source_file", "ingestion_timestamp")
 
 
 def _header(spark: SparkSession, path: str, multi_line: bool) -> tuple[str, ...]:
@@ -38,30 +40,58 @@ def _header(spark: SparkSession, path: str, multi_line: bool) -> tuple[str, ...]
     return tuple(spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", multi_line).csv(path).columns)
 
 
-def read_dataset_files(spark: SparkSession, paths: Sequence[str], multi_line: bool = True) -> DataFrame:
+def files_by_header(spark: SparkSession, paths: Sequence[str], multi_line: bool = True) -> dict[tuple[str, ...], list[str]]:
+    """The files of each header (column names); files without a byte have none and are left out.
+
+    One job finds the first line of every file.  A line is then read as a header once, however
+    many files begin with it.  A header may go on in the next line, inside quotes: such files are
+    looked at one by one.
+    """
+    if not paths:
+        return {}
+    lines = spark.read.text(list(paths)).select(
+        "value",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    first = lines.filter("block = 0").groupBy("path").agg(F.min_by("value", "place").alias("line"))
+    by_line: dict[str, list[str]] = {}
+    for row in first.collect():
+        path = re.sub("^file:/+", "file:/", unquote(row["path"]))
+        unfinished = multi_line and row["line"].count('"') % 2
+        by_line.setdefault(path if unfinished else row["line"], []).append(path)
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for files in by_line.values():
+        alike.setdefault(_header(spark, files[0], multi_line), []).extend(sorted(files))
+    return alike
+
+
+def read_dataset_files(spark: SparkSession, paths: Sequence[str], multi_line: bool = True, with_lineage: bool = False) -> DataFrame:
     """Rows of the given CSV files as Bronze: text columns, ``run_date``, ``line_no``.
 
     Columns are bound by name.  Files with the same header are read together, and a column
-    that a file lacks is null.  Headers are read a few at a time, one record of each file.
+    that a file lacks is null.  With lineage, each row has its ``source_file`` and the time of
+    loading as ``ingestion_timestamp``, in place of columns of these names in the exports.
     """
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        headers = list(pool.map(lambda path: _header(spark, path, multi_line), paths))
-    alike: dict[tuple[str, ...], list[str]] = {}
-    for path, header in zip(paths, headers):
-        alike.setdefault(header, []).append(path)
     bronze = spark.createDataFrame([], "run_date date, line_no long")
-    for header, files in alike.items():
+    for header, files in files_by_header(spark, paths, multi_line).items():
         if not header:
             continue
         rows = with_file_positions(read_export_csv(spark, files, multi_line=multi_line), "_source_path", "line_no")
-        rows = rows.withColumn("run_date", folder_run_date(F.col("_source_path"))).drop("_source_path")
-        bronze = rows.unionByName(bronze, allowMissingColumns=True)
-    return bronze.select(*source_columns(bronze), "run_date", "line_no")
+        rows = rows.withColumn("run_date", folder_run_date(F.col("_source_path")))
+        if with_lineage:
+            name = F.regexp_extract("_source_path", "[^/]+$", 0)
+            rows = rows.withColumns({"source_file": F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), "ingestion_timestamp": F.current_timestamp()})
+        bronze = rows.drop("_source_path").unionByName(bronze, allowMissingColumns=True)
+    lineage = [c for c in LOADED if with_lineage and c in bronze.columns]
+    return bronze.select(*[c for c in bronze.columns if c not in ("run_date", "line_no", *lineage)], "run_date", "line_no", *lineage)
 
 
 def source_columns(bronze: DataFrame) -> list[str]:
     """The columns of a Bronze table that come from its exports."""
-    return [c for c in bronze.columns if c not in ("run_date", "line_no")]
+    lineage = LOADED if set(LOADED) <= set(bronze.columns) else ()
+    return [c for c in bronze.columns if c not in ("run_date", "line_no", *lineage)]
 
 
 def ingest_file(spark: SparkSession, path: str, dataset: str, lake: Lake, multi_line: bool = True) -> int:
@@ -77,7 +107,9 @@ def ingest_file(spark: SparkSession, path: str, dataset: str, lake: Lake, multi_
     return len(source_columns(bronze))
 
 
-def _ingest_chosen(spark: SparkSession, chosen: DataFrame, lake: Lake, modes: Mapping[str, bool]) -> list[tuple]:
+def _ingest_chosen(
+    spark: SparkSession, chosen: DataFrame, lake: Lake, modes: Mapping[str, bool], with_lineage: bool = False
+) -> list[tuple]:
     """Load files (``table``, ``file_path``, ``run_date``) into Bronze, one write per table.
 
     The list has one row per table and day; it reaches the driver to name the files to read.
@@ -88,7 +120,7 @@ def _ingest_chosen(spark: SparkSession, chosen: DataFrame, lake: Lake, modes: Ma
     done = []
     for table, rows in sorted(by_table.items()):
         dates = sorted({r["run_date"] for r in rows})
-        bronze = read_dataset_files(spark, [r["file_path"] for r in rows], modes.get(table, True))
+        bronze = read_dataset_files(spark, [r["file_path"] for r in rows], modes.get(table, True), with_lineage)
         lake.write(bronze, "bronze", table, dates)
         done.append((table, len(source_columns(bronze)), dates))
     return done
@@ -99,21 +131,24 @@ def ingest_selected(
     manifest_rows: DataFrame,
     lake: Lake,
     multi_line: Mapping[str, bool] | None = None,
+    with_lineage: bool = False,
 ) -> list[tuple]:
-    """Ingest every selected file of a manifest into Bronze.
+    """Ingest every selected file of a manifest into Bronze, on request with its lineage.
 
     Returns (dataset, source column count, dates ingested) per dataset.
     """
     chosen = manifest_rows.where(F.col("selected")).withColumnRenamed("dataset", "table")
-    return _ingest_chosen(spark, chosen, lake, {**MULTI_LINE_DEFAULT, **(multi_line or {})})
+    return _ingest_chosen(spark, chosen, lake, {**MULTI_LINE_DEFAULT, **(multi_line or {})}, with_lineage)
 
 
-def ingest_dates(spark: SparkSession, source: str, lake: Lake, dates: Iterable[dt.date] | None = None) -> list[tuple]:
+def ingest_dates(
+    spark: SparkSession, source: str, lake: Lake, dates: Iterable[dt.date] | None = None, with_lineage: bool = False
+) -> list[tuple]:
     """Ingest the exports of the given dates (default: all) from a dated source folder.
 
     Only these dates' folders are listed, and only their Bronze is replaced.
     """
-    return ingest_selected(spark, source_manifest(list_source_files(spark, source, dates)), lake)
+    return ingest_selected(spark, source_manifest(list_source_files(spark, source, dates)), lake, with_lineage=with_lineage)
 
 
 def ingest_named(

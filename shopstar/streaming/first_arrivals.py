@@ -2,20 +2,17 @@
 
 An order's first arrival is its row with the smallest (run_date, line_no).  Daily exports
 arrive in run-date order (possibly several per micro-batch), so an order's first arrival
-is its earliest row within the first micro-batch that contains it.  Each micro-batch
-(``foreachBatch``):
-
-1. reduces its rows to the earliest row per order (an aggregation with map-side combine);
-2. drops orders already recorded by earlier batches (the history rows of the batch's
-   orders, found by a semi-join, then an anti-join) and writes the new first arrivals
-   under the batch id;
-3. adds their contributions to the previous version of each result table and writes the
-   next version under the batch id.
-
-Writes are keyed by batch id and overwrite that batch's output, and every read takes only
-earlier batch ids, so a batch replayed after a failure produces the same rows; restarting
-from the checkpoint resumes at the first uncommitted batch.  No row is dropped for
-lateness: a row for an old day still updates that day's result.
+is its earliest row within the first micro-batch that contains it.
+
+A streaming aggregation keeps one small entry per order in Spark's state store: its earliest row
+and the times of the first and latest micro-batch that held it.  An order is new when both times
+are the same.  A micro-batch looks up only its own orders, and adds what the new ones contribute to
+each result as a few rows under its batch id; results are the sums of these rows.  So the work of a
+batch depends on the batch alone, however long the history is.
+
+A batch replayed after a failure has the same time and replaces its own rows, and a restart
+resumes at the first batch that was not committed.  No row is dropped for lateness: a row for an
+old day still updates that day's result.
 """
 
 from __future__ import annotations
@@ -23,7 +20,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +29,6 @@ from shopstar.functions.calendar import hour_key, parse_wall_clock
 from shopstar.functions.measures import MONEY, money_sum
 from shopstar.functions.numbers import parse_amount, parse_integer
 from shopstar.functions.text import clean_text
-from shopstar.operators.dedup import pick_row
 
 
 def _contributions(rows: DataFrame) -> DataFrame:
@@ -82,8 +77,14 @@ RESULTS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] = {
 }
 
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 class FirstArrivalTables:
-    """The first-arrival table and the versioned result tables under one folder."""
+    """The contributions of all batches to the result tables, under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -92,64 +93,28 @@ class FirstArrivalTables:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _before(self, name: str, batch_id: int) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
-        return df.where(F.col("batch_id") < batch_id)
-
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path(name))
-        )
-
-    def latest(self, name: str, before: int | None = None) -> DataFrame | None:
-        """The latest version of a result table (optionally the latest before a batch)."""
-        try:
-            df = self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
-        if before is not None:
-            df = df.where(F.col("batch_id") < before)
-        last = df.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return None
-        return df.where(F.col("batch_id") == last).drop("batch_id")
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = _contributions(batch.where(F.col("order_id").isNotNull()))
-        earliest = pick_row(
-            rows,
-            ["order_id"],
-            [F.col("run_date"), F.col("line_no")],
-            ["run_date", "line_no", "order_timestamp", "num_items", "total_value", "store_name"],
-        )
-        seen = self._before("first_arrivals", batch_id)
-        if seen is not None:
-            # Only the history rows of this batch's orders matter: a semi-join against the
-            # batch's keys lets the planner broadcast the (smaller) batch side over the
-            # history scan instead of shuffling the whole history.
-            keys = earliest.select("order_id")
-            seen_here = seen.select("order_id").join(keys, "order_id", "left_semi")
-            earliest = earliest.join(seen_here, "order_id", "left_anti")
-        self._write(earliest, "first_arrivals", batch_id)
-        arrivals = self._before("first_arrivals", batch_id + 1)
-        if arrivals is None:  # no order has arrived yet
-            return
-        new = arrivals.where(F.col("batch_id") == batch_id)
-        for name, (delta_of, keys) in RESULTS.items():
-            delta = delta_of(new)
-            previous = self.latest(name, before=batch_id)
-            merged = delta if previous is None else previous.unionByName(delta)
-            sums = [
-                (F.sum(c).cast(MONEY) if c == "revenue" else F.sum(c)).alias(c) for c in delta.columns if c not in keys
-            ]
-            self._write(merged.groupBy(*keys).agg(*sums), name, batch_id)
+    def process_batch(self, orders: DataFrame, batch_id: int) -> None:
+        """Add the contributions of the orders that this batch saw first."""
+        new = orders.where("first_batch = last_batch").select("first.*").persist()
+        for name, (delta_of, _) in RESULTS.items():
+            delta = delta_of(new).coalesce(1)
+            delta.write.mode("overwrite").parquet(os.path.join(self.path(name), f"batch_id={batch_id}"))
+        new.unpersist()
+
+    def latest(self, name: str) -> DataFrame:
+        """A result table: the sums of all batches' contributions."""
+        _, keys = RESULTS[name]
+        rows = self.spark.read.parquet(self.path(name)).drop("batch_id")
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Per order, its earliest row (``first``) and the times of its first and latest batch."""
+    rows = _contributions(stream.where(F.col("order_id").isNotNull())).withColumn("batch", F.current_timestamp())
+    earliest = F.struct("run_date", "line_no", "order_timestamp", "num_items", "total_value", "store_name")
+    return rows.groupBy("order_id").agg(
+        F.min(earliest).alias("first"), F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch")
+    )
 
 
 def start_first_arrival_counts(
@@ -161,7 +126,11 @@ def start_first_arrival_counts(
     max_files_per_trigger: int = 8,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the staff-feed stream that maintains the first-arrival result tables."""
+    """Start the staff-feed stream that maintains the first-arrival result tables.
+
+    State is kept on the executors' disks with changes in the checkpoint folder, so it may
+    outgrow their memory.
+    """
     tables = FirstArrivalTables(spark, root)
     stream = (
         spark.readStream.schema(schema)
@@ -169,9 +138,18 @@ def start_first_arrival_counts(
         .option("basePath", source_dir)
         .parquet(source_dir)
     )
-    writer = stream.writeStream.foreachBatch(tables.process_batch).option("checkpointLocation", checkpoint_dir)
+    writer = first_arrivals(stream).writeStream.outputMode("update").foreachBatch(tables.process_batch)
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    try:
+        # A query keeps the settings that its session has when it starts.
+        for name, value in STATE_STORE.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def hourly_orders(tables: FirstArrivalTables) -> DataFrame:

@@ -48,3 +48,8 @@ def test_order_line_audits_leave_the_metadata_unread(spark, small_dir):
     for report in (jobs.orphan_rows, jobs.null_keys):
         plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "order_itemmeta.parquet" not in plan
+
+
+def test_pivoted_metadata_is_aggregated_without_a_sort(spark, small_dir):
+    plan = plan_text(jobs.silver_order_itemmeta(spark, small_dir))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
