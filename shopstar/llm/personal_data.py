@@ -57,13 +57,9 @@ def identifiers(text: Column) -> Column:
 def _distinct_texts(texts: DataFrame) -> DataFrame:
     """Store (text_key, values, terms): the distinct identifiers and terms of each distinct text."""
     lowered = lambda found: F.array_distinct(F.transform(found, F.lower))
-    found = texts.select(
-        F.md5("text").alias("text_key"),
-        F.struct(
-            lowered(F.transform(identifiers(F.col("text")), lambda s: s["value"])).alias("values"),
-            lowered(F.regexp_extract_all("text", F.lit(TERM), 0)).alias("terms"),
-        ).alias("t"),
-    )
+    words = F.regexp_extract_all("text", F.lit(TERM), 0)
+    values = lowered(F.transform(identifiers(F.col("text")), lambda s: s["value"]))
+    found = texts.select(F.md5("text").alias("text_key"), F.struct(values.alias("values"), lowered(words).alias("terms")).alias("t"))
     return storage.store(found.groupBy("text_key").agg(F.first("t").alias("t")).select("text_key", "t.*"), "text-terms")
 
 
@@ -71,30 +67,40 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
     """(text_key, terms): what each term discloses of a value in its text, for texts with such terms.
 
     ``texts`` has ``text``; ``text_key`` is a digest of it, so repeated texts share one row and
-    count once.  Terms and values are counted by the distinct texts that hold them.
+    count once.  Terms and values are counted by the distinct texts that hold them.  Values held by
+    the same texts disclose the same, so they are judged as one: a list of addresses costs no more
+    than a single one.  ``terms`` maps a term to its share and whether only this text has both.
     """
     distinct = _distinct_texts(texts)
     total = F.lit(float(distinct.count() or 1))
     n_term = distinct.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    holders = distinct.filter(F.size("values") > 0).select("text_key", F.explode("values").alias("value"), "terms")
-    n_value = holders.groupBy("value").agg(F.count("*").alias("n_value"))
-    together = holders.select("text_key", "value", F.explode("terms").alias("term"))
-    n_both = together.groupBy("value", "term").agg(F.count("*").alias("n_both"))
-    overall = F.col("n_value") / total
+    holders = distinct.filter(F.size("values") > 0)
+    held = holders.select("text_key", F.explode("values").alias("value"))
+    same_texts = F.struct(F.count("*").alias("n_value"), F.bit_xor(F.xxhash64("text_key")).alias("texts")).alias("held_by")
+    groups = held.join(held.groupBy("value").agg(same_texts), "value").select("text_key", "held_by").distinct()
+    together = groups.join(holders.select("text_key", F.explode("terms").alias("term")), "text_key")
+    n_both = together.groupBy("held_by", "term").agg(F.count("*").alias("n_both"))
+    overall = F.col("held_by.n_value") / total
     given_term = (F.col("n_both") + PRIOR * overall) / (F.col("n_term") + PRIOR)
     share = 1 - F.log(given_term) / F.nullif(F.log(overall), F.lit(0.0))
-    disclosing = (
-        n_both.join(n_value, "value").join(n_term, "term").select("value", "term", share.alias("share")).filter(F.col("share") >= GENERALISE)
-    )
-    found = together.join(disclosing, ["value", "term"]).groupBy("text_key", "term").agg(F.max("share").alias("share"))
-    return found.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "share"))).alias("terms"))
+    disclosing = n_both.join(n_term, "term").select("held_by", "term", "n_both", share.alias("share")).filter(F.col("share") >= GENERALISE)
+    found = together.join(disclosing, ["held_by", "term"]).groupBy("text_key", "term")
+    judged = found.agg(F.max("share").alias("share"), (F.max("n_both") == 1).alias("once"))
+    entry = F.struct("term", F.struct("share", "once").alias("found"))
+    return judged.groupBy("text_key").agg(F.map_from_entries(F.collect_list(entry)).alias("terms"))
 
 
 def _places(text: Column, terms: Column) -> Column:
-    """Spans of all occurrences of the given terms in a text."""
-    share = lambda word: F.try_element_at(terms, F.lower(word))
-    found = spans.find(text, TERM, "term", lambda word: share(word).isNotNull())
-    return F.transform(found, lambda s: F.when(share(s["value"]) >= REMOVE, s.withField("kind", F.lit("removed"))).otherwise(s))
+    """Spans of all occurrences of the given terms in a text.
+
+    A term that stands beside a value in one text only may be any rare word.  It counts if it is
+    written like a name or a number, with a capital or a digit.
+    """
+    found_of = lambda word: F.try_element_at(terms, F.lower(word))
+    named = lambda word: word.rlike(r"[\p{Lu}\p{N}]")
+    tells = lambda word: F.exists(F.array(found_of(word)), lambda found: found.isNotNull() & (~found["once"] | named(word)))
+    found = spans.find(text, TERM, "term", tells)
+    return F.transform(found, lambda s: F.when(found_of(s["value"])["share"] >= REMOVE, s.withField("kind", F.lit("removed"))).otherwise(s))
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", keep_text: bool = False) -> DataFrame:
@@ -105,13 +111,15 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", keep_text: bool
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     terms = disclosing_terms(docs.select(text.alias("text")))
-    rows = docs.withColumns({"base": identifiers(text), "text_key": F.md5(text)})
-    if not keep_text:
-        rows = rows.withColumn(text_col, F.when(F.size("base") > 0, F.col(text_col)))
-    rows = rows.join(terms, "text_key", "left")
-    places = F.when(F.col("terms").isNotNull(), _places(F.col(text_col), F.col("terms"))).otherwise(spans.none())
-    rows = rows.withColumn("extra", F.filter(places, lambda t: ~spans.overlaps(t, F.col("base")))).drop("terms", "text_key")
-    return rows if keep_text else rows.drop(text_col)
+    rows = docs.withColumn("base", identifiers(text))
+    # Only texts with an identifier can disclose one; the others need not be moved.
+    plain = rows.filter(F.size("base") == 0).withColumn("extra", spans.none())
+    held = rows.filter(F.size("base") > 0).withColumn("text_key", F.md5(text)).join(terms, "text_key", "left")
+    # Identifiers are blanked out, so that no term is found inside one.
+    blanked = spans.replace(F.col(text_col), F.col("base"), lambda s: F.repeat(F.lit(" "), s["end"] - s["start"]))
+    places = F.when(F.col("terms").isNotNull(), _places(blanked, F.col("terms"))).otherwise(spans.none())
+    found = plain.unionByName(held.withColumn("extra", places).drop("terms", "text_key"))
+    return found if keep_text else found.drop(text_col)
 
 
 def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -120,9 +128,11 @@ def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Identifiers become their kind in brackets.  A disclosing term becomes ``[word]`` or
     ``[number]``, or is removed if it discloses nearly everything.
     """
-    found = find_personal_data(docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text")), keep_text=True)
+    # The text is taken out of the row, so that it is moved once; other columns may have any name.
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col], F.lit(True).alias("_row")).alias("doc")
+    found = find_personal_data(docs.select(rest, F.col(text_col).alias("text")), keep_text=True)
     word = lambda s: F.when(s["value"].rlike("^[0-9]+$"), "[number]").otherwise("[word]")
     mark = lambda s: F.when(s["kind"] == "removed", "").when(s["kind"] == "term", word(s)).otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
     everything = F.concat("base", "extra")
     clean = F.when(F.size(everything) > 0, spans.replace(F.col("text"), everything, mark)).otherwise(F.col("text"))
-    return found.select(F.col("doc").withField(text_col, clean).alias("doc")).select("doc.*")
+    return found.select(*[clean.alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])

@@ -106,12 +106,12 @@ def text_counts(text: Column) -> Column:
 def cascade_order(docs: DataFrame, rules: Sequence[Rule], sample: int = SAMPLE) -> list[Rule]:
     """The rules sorted by rejections per second, estimated on about ``sample`` rows.
 
-    ``docs`` has ``text`` and ``counts``.
+    ``docs`` has ``text``.
     """
     total = docs.count()
     if not total:
         return list(rules)
-    rows = storage.store(docs.select("text", "counts").sample(min(1.0, sample / total), seed=7), "rule-sample")
+    rows = storage.store(docs.select("text").sample(min(1.0, sample / total), seed=7).withColumn("counts", text_counts(F.col("text"))), "rule-sample")
 
     def timed(broken: Column) -> tuple[float, int]:
         best, rejected = float("inf"), 0
@@ -138,7 +138,7 @@ def judge(docs: DataFrame, text_col: str = "text", fails: Callable[[Column], Col
     others = [F.col(c) for c in docs.columns if c not in (text_col, "counts", "failed", "kept")]
     text = F.coalesce(F.col(text_col), F.lit(""))
     failed = fails(F.col("counts")) if fails else F.lit(False)
-    ordered = cascade_order(docs.select(text.alias("text")).withColumn("counts", text_counts(F.col("text"))), rules)
+    ordered = cascade_order(docs.select(text.alias("text")), rules)
     kept = F.when(F.col("failed"), False)
     for rule in ordered:
         kept = kept.when(rule.broken(F.col("_text"), F.col("counts")), False)

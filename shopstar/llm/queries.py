@@ -74,7 +74,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         *(spans.count(base, kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
         F.sha2(spans.listed(base), 256).alias("base_sha256"),
-        spans.listed(F.concat("base", "extra")).alias("spans"),
+        spans.listed(F.concat("base", spans.by_kind("extra"))).alias("spans"),
     )
 
 
@@ -86,7 +86,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         *(spans.count(base, kind).alias(f"n_{kind}") for kind in secret_scan.KINDS),
         F.sha2(spans.listed(base), 256).alias("base_sha256"),
-        spans.listed(F.concat("base", "extra")).alias("spans"),
+        spans.listed(secret_scan.in_order(F.concat("base", "extra"))).alias("spans"),
     )
 
 

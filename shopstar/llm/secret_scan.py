@@ -25,6 +25,8 @@ KINDS = ("assign", "access", "hex")
 THRESHOLD = 12.0
 #: Added to the count of every pair, and in secrets to that of every pair of letters and digits.
 UNSEEN, EVEN = 0.1, 1.0
+#: Share of ordinary pairs taken to be of any kind, so that no pair alone marks a word as random.
+FOREIGN = 0.05
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 
 
@@ -39,8 +41,12 @@ def credentials(text: Column) -> Column:
         text.rlike("[:=]"), F.filter(spans.find(text, ASSIGN, "assign"), lambda s: F.length(_assigned(s)) >= 8)
     ).otherwise(spans.none())
     access = F.when(F.contains(text, F.lit("AKIA")), spans.find(text, ACCESS, "access")).otherwise(spans.none())
-    rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
-    found = F.concat(assign, access, spans.find(text, HEX, "hex"))
+    return in_order(F.concat(assign, access, spans.find(text, HEX, "hex")))
+
+
+def in_order(found: Column) -> Column:
+    """Spans by start and then by kind, random strings after marked ones."""
+    rank = lambda s: F.array_position(F.array(*map(F.lit, (*KINDS, "random"))), s["kind"])
     keyed = F.transform(found, lambda s: F.struct(s["start"], rank(s), s.alias("s")))
     return F.transform(F.array_sort(keyed), lambda k: k["s"])
 
@@ -48,18 +54,19 @@ def credentials(text: Column) -> Column:
 def _pairs(value: Column) -> Column:
     """The character pairs of a string, as numbers; characters outside the alphabet count as one."""
     size = len(ALPHABET) + 1
-    place = lambda i: F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1)))
-    return F.when(F.length(value) < 2, F.array().cast("array<int>")).otherwise(
-        F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: place(i) * size + place(i + 1))
-    )
+    # Characters are taken apart once: reading them by position would start from the first each time.
+    places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    pairs = lambda p: F.transform(F.slice(p, 1, F.size(p) - 1), lambda at, i: at * size + F.get(p, i + 1))
+    return F.when(F.length(value) < 2, F.array().cast("array<int>")).otherwise(F.get(F.transform(F.array(places), pairs), F.lit(0)))
 
 
 def pair_scores(docs: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair, secret against ordinary.
 
-    ``docs`` has ``text`` and ``base`` (its spans).  The samples are all strings of the
+    ``docs`` has ``text`` and ``base`` (its spans).  The samples are the strings of the
     documents with a marked credential: the credentials' own strings, and the other strings of
-    four characters or more.  These also count in capitals and joined as identifiers join words.
+    four characters or more that several of these documents hold, which unmarked keys seldom are.
+    The latter also count in capitals and joined as identifiers join words.
     Two symbols in a row say nothing, and neither does a character that no sample holds, so
     without samples no string is random.
     """
@@ -69,20 +76,22 @@ def pair_scores(docs: DataFrame) -> list[float]:
     own = F.transform("base", lambda s: F.when(s["kind"] == "assign", _assigned(s)).otherwise(s["value"]))
     rest = spans.replace(F.col("text"), F.col("base"), lambda s: F.lit(" "))
     joined = lambda s: F.concat(s, F.initcap(s), F.lit("_"), s, F.lit("-"), s, F.lit("/"), F.initcap(s))
-    ordinary = F.flatten(F.transform(F.array_distinct(strings(rest)), lambda s: F.array(s, F.upper(s), joined(s))))
-    samples = marked.select(F.lit(True).alias("secret"), F.explode(F.array_distinct(own)).alias("s")).unionByName(
-        marked.select(F.lit(False).alias("secret"), F.explode(ordinary).alias("s"))
+    held = marked.select(F.explode(F.array_distinct(strings(rest))).alias("s")).groupBy("s").agg(F.count("*").alias("n"))
+    forms = F.explode(F.array("s", F.upper("s"), joined(F.col("s"))))
+    samples = marked.select(F.lit(True).alias("secret"), F.lit(1).alias("n"), F.explode(F.array_distinct(own)).alias("s")).unionByName(
+        held.filter("n > 1").select(F.lit(False).alias("secret"), "n", forms.alias("s"))
     )
     size = len(ALPHABET) + 1
-    counted = samples.select("secret", F.explode(_pairs(F.col("s"))).alias("pair")).groupBy("secret", "pair").count().collect()
-    seen = {(r.secret, r.pair): r["count"] for r in counted}
+    pairs = samples.select("secret", "n", F.explode(_pairs(F.col("s"))).alias("pair"))
+    seen = {(r.secret, r.pair): r.n for r in pairs.groupBy("secret", "pair").agg(F.sum("n").alias("n")).collect()}
     rows = {(kind, a): sum(seen.get((kind, a * size + b), 0) for b in range(size)) for kind in (True, False) for a in range(size)}
     plain = lambda place: 0 < place <= ALPHABET.index("9") + 1
     even = lambda kind, pair: EVEN if kind and plain(pair // size) and plain(pair % size) else UNSEEN
     whole = {(kind, a): rows[kind, a] + sum(even(kind, a * size + b) for b in range(size)) for kind, a in rows}
     chance = lambda kind, pair: (seen.get((kind, pair), 0) + even(kind, pair)) / whole[kind, pair // size]
     says = lambda pair: (rows[True, pair // size] or rows[False, pair // size]) and (plain(pair // size) or plain(pair % size))
-    return [math.log(chance(True, p) / chance(False, p)) if says(p) else 0.0 for p in range(size * size)]
+    usual = lambda pair: (1 - FOREIGN) * chance(False, pair) + FOREIGN / len(ALPHABET)
+    return [math.log(chance(True, p) / usual(p)) if says(p) else 0.0 for p in range(size * size)]
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -53,6 +53,12 @@ def by_start(spans: Column) -> Column:
     return F.array_sort(spans)
 
 
+def by_kind(spans: Column | str) -> Column:
+    """The spans by kind in alphabetical order, and then by start."""
+    keyed = F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s.alias("s")))
+    return F.transform(F.array_sort(keyed), lambda k: k["s"])
+
+
 def overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 

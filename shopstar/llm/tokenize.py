@@ -69,7 +69,7 @@ class WordTokenizer:
         self._pieces = _Lookup(self._piece)
 
     def _word(self, word: str) -> bytes:
-        shown = word if word.isascii() else word.encode().decode("latin-1").translate(self._visible)
+        shown = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self._visible)
         return b"".join([self._spelled[t.id] for t in self._whole.model.tokenize(shown)])
 
     def _piece(self, piece: str) -> bytes:

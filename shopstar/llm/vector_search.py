@@ -28,6 +28,8 @@ GROUP = 64
 
 def _summary(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Means and deviations of the segments, scaled so that inner products are upper bounds."""
+    if not vectors.shape[1]:
+        return np.zeros((len(vectors), 1))
     parts = np.array_split(vectors, min(segments, vectors.shape[1]), axis=1)
     means = [p.mean(axis=1) * math.sqrt(p.shape[1]) for p in parts]
     deviations = [p.std(axis=1) * math.sqrt(p.shape[1]) for p in parts]
@@ -100,7 +102,7 @@ def top_k(
 
     Scores are integer inner products of the components times ``scale``, rounded down; ties go
     to the smaller id.  Null vectors, vectors holding a null or non-finite component and rows
-    without an id take no part; vectors are compared with those of their own length.  A
+    without an id take no part; vectors are compared with those of their own length (empty ones score 0 against each other).  A
     repeated row is a candidate for its copy.  Queries are searched in blocks, each of which is
     one pass over the table.
     """
@@ -131,7 +133,7 @@ def top_k(
                 "ids": np.array([r.id for r in rs], np.int64),
                 "rows": np.array([r.row for r in rs], np.int64),
                 "vectors": (v := np.array([r.v for r in rs], np.int64).reshape(len(rs), n)),
-                "summaries": [_summary(v.astype(float), level) for level in LEVELS] if n else [],
+                "summaries": [_summary(v.astype(float), level) for level in LEVELS],
             }
             for n, rs in by_length.items()
         }

@@ -66,7 +66,7 @@ def test_each_rule_rejects_its_case_in_any_order(spark, monkeypatch):
 def test_frequent_and_cheap_rules_come_first(spark):
     docs = spark.createDataFrame([(t,) for t in [*[BROKEN["capitals"]] * 30, *(prose(90) for _ in range(10))]], "text string")
     docs = docs.withColumn("counts", quality_rules.text_counts(F.col("text")))
-    order = quality_rules.cascade_order(docs, quality_rules.RULES)
+    order = quality_rules.cascade_order(docs.select("text"), quality_rules.RULES)
     assert order[0].name == "capitals" and set(order) == set(quality_rules.RULES)
     assert quality_rules.cascade_order(docs.limit(0), quality_rules.RULES) == list(quality_rules.RULES)
 
