@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -235,8 +234,9 @@ def purchase_propensity(
     last = daily.agg(F.max("day").alias("last"))
     dated = with_global(daily, last)
     start = [F.date_sub("last", horizon * (n + 1) - 1) for n in range(past_horizons + 1)]
-    features = VectorAssembler(inputCols=["frequency", "rate", "idle"], outputCol="features")
-    now = features.transform(_history(dated, start[0], horizon))
+    names = ["frequency", "rate", "idle"]
+    features = VectorAssembler(inputCols=names, outputCol="features")
+    now = _history(dated, start[0], horizon)
     earlier = dated.where(F.col("day") < start[0])
     past = reduce(DataFrame.unionByName, [_history(earlier, s, horizon) for s in start[1:]])
     past = store(past.withColumn("label", F.col("bought").cast("double")), "past-horizons")
@@ -246,6 +246,6 @@ def purchase_propensity(
     model = LogisticRegression(regParam=0.001).fit(features.transform(past))
     if model_path is not None:
         model.write().overwrite().save(model_path)
-    return model.transform(now).select(
-        "customer_id", "past_orders", vector_to_array("probability")[1].alias("probability"), "bought"
-    )
+    # The fitted weights as plain numbers: no model object has to reach the tasks.
+    odds = sum((F.col(name) * float(weight) for name, weight in zip(names, model.coefficients)), F.lit(float(model.intercept)))
+    return now.select("customer_id", "past_orders", (1 / (1 + F.exp(-odds))).alias("probability"), "bought")
