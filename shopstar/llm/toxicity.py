@@ -8,7 +8,6 @@ zero, where a flexible model would begin to fit the unlabelled text as clean.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,11 +15,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstar.llm import storage
+
 #: Most marked positives and unlabelled documents that the model is trained on.
-POSITIVES = 2_000
-UNLABELLED = 6_000
+POSITIVES = 4_000
+UNLABELLED = 12_000
 #: Most words and word beginnings used as features.
-FEATURES = 256
+FEATURES = 1_024
+#: Marked documents that a feature must occur in, whatever their number; with few marked
+#: documents a fiftieth of them, but never under three.
+LEAST = 7
 #: A feature of toxic text only is 1 / prior times as common in positives as in unlabelled
 #: text; features must reach this share of that.
 PURITY = 0.6
@@ -77,39 +81,31 @@ def fit_pu(
     return w[:-1], float(w[-1])
 
 
-def _presence(docs: list[set[str]], names: list[str]) -> np.ndarray:
-    at = {f: i for i, f in enumerate(names)}
-    out = np.zeros((len(docs), len(names)), np.float32)
-    for row, found in enumerate(docs):
-        out[row, [at[f] for f in at.keys() & found]] = 1
-    return out
+def _choose(found: DataFrame, positives: int, unlabelled: int, prior: float) -> list[str]:
+    """The features that tell positives from unlabelled text best, rare ones included."""
+    counts = found.select("marked", F.explode("features").alias("f")).groupBy("f").agg(
+        F.count_if("marked").alias("p"), F.count_if(~F.col("marked")).alias("u")
+    )
+    p, u = (F.col("p") + 0.5) / (positives + 1), (F.col("u") + 0.5) / (unlabelled + 1)
+    least = max(3, min(LEAST, positives // 50))
+    pure = counts.filter(F.col("p") >= least).filter(p * prior > PURITY * u)
+    return [r.f for r in pure.orderBy((p * F.log(p / u)).desc(), "f").limit(FEATURES).collect()]
 
 
-def train(positive: list[str | None], unlabelled: list[str | None], prior: float) -> Model:
-    """Choose the features that are commoner in positives, then fit their weights.
+def _presence(found: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the named features the marked and the unlabelled documents have."""
+    at = {f: i for i, f in enumerate(names)}
 
-    Without positives there is nothing to learn from: every text then scores the prior.
-    """
-    prior = float(np.clip(prior, 1e-3, 0.5))
-    if not positive:
-        return Model({}, float(np.log(prior / (1 - prior))))
-    common = Counter(f for t in positive for f in features(t))
-    least = max(3, len(positive) // 50)
-    in_marked = {f: n for f, n in common.items() if n >= least}
-    del common
-    marked, rest = ([in_marked.keys() & features(t) for t in texts] for texts in (positive, unlabelled))
-    in_rest = Counter(f for doc in rest for f in doc)
-
-    def gain(f: str) -> float:
-        p, u = (in_marked[f] + 0.5) / (len(marked) + 1), (in_rest[f] + 0.5) / (len(rest) + 1)
-        return p * np.log(p / u) if p * prior > PURITY * u else 0.0
-
-    gains = {f: g for f in in_marked if (g := gain(f)) > 0}
-    names = sorted(gains, key=lambda f: (-gains[f], f))[:FEATURES]
-    present, other = _presence(marked, names), _presence(rest, names)
-    weights, bias = fit_pu(present, other, prior)
-    border = _border(present @ weights + bias, other @ weights + bias, prior)
-    return Model(dict(zip(names, weights.tolist())), bias - border)
+    @F.pandas_udf("array<int>")
+    def places(features: pd.Series) -> pd.Series:
+        return features.map(lambda own: [at[f] for f in own if f in at])
+
+    rows = found.select("marked", places("features").alias("at")).collect()
+    out = np.zeros((len(rows), len(names)), np.float32)
+    for row, r in zip(out, rows):
+        row[r.at] = 1
+    marked = np.array([r.marked for r in rows], bool)
+    return out[marked], out[~marked]
 
 
 def _border(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> float:
@@ -131,18 +127,34 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Train from the rows of ``labels`` marked 1 and from unlabelled rows of ``docs``.
 
     Rows are chosen by a hash of their id, up to ``POSITIVES`` and ``UNLABELLED`` of them.
-    The prior is the share of marked rows among the labelled ones.  Null labels and ids are
-    passed over; where ``docs`` lacks a marked row, the others are used.
+    Tasks extract their features, so no text reaches the driver.  The prior is the share of
+    marked rows among the labelled ones.  Null labels and ids are passed over; where ``docs``
+    lacks a marked row, the others are used.  Without marked rows every text scores the prior.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).filter("label is not null")
-    prior = known.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0] or 0.0
+    share = known.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0] or 0.0
+    prior = float(np.clip(share, 1e-3, 0.5))
     order = F.xxhash64("id")
     marked = known.filter("label = 1").select("id").distinct().orderBy(order, "id").limit(POSITIVES)
     others = texts.select("id").distinct().orderBy(order, "id").limit(UNLABELLED)
     chosen = marked.withColumn("marked", F.lit(True)).unionByName(others.withColumn("marked", F.lit(False)))
-    rows = texts.join(F.broadcast(chosen), "id").select("marked", "text").collect()
-    return train([t for m, t in rows if m], [t for m, t in rows if not m], prior)
+
+    @F.pandas_udf("array<string>")
+    def extract(column: pd.Series) -> pd.Series:
+        return column.map(lambda t: sorted(features(t)))
+
+    found = storage.store(
+        texts.join(F.broadcast(chosen), "id").select("marked", extract("text").alias("features")), "toxicity-features"
+    )
+    sizes = found.agg(F.count_if("marked").alias("p"), F.count_if(~F.col("marked")).alias("u")).first()
+    if not sizes.p:
+        return Model({}, float(np.log(prior / (1 - prior))))
+    names = _choose(found, sizes.p, sizes.u, prior)
+    positive, unlabelled = _presence(found, names)
+    weights, bias = fit_pu(positive, unlabelled, prior)
+    border = _border(positive @ weights + bias, unlabelled @ weights + bias, prior)
+    return Model(dict(zip(names, weights.tolist())), bias - border)
 
 
 def score(model: Model, text: str | F.Column) -> F.Column:
