@@ -14,7 +14,7 @@ from shopstar.functions.numbers import as_long, parse_amount
 from shopstar.functions.text import clean_text, split_descriptor, title_case
 from shopstar.plans import audit, current, gold, reports, silver
 from shopstar.plans.model import StarSchema, schema_from_feeds
-from shopstar.plans import baskets, customers, daily, forecast, sketches, stock
+from shopstar.plans import baskets, customers, daily, forecast, reconciliation, sketches, stock
 from shopstar.session import new_workspace, store
 from shopstar.sources import manifest
 from shopstar.sources.snapshots import Lake
@@ -265,6 +265,17 @@ def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Feeds(spark, data_dir)
+    discounted = customers.discounted_orders(f.items, f.meta)
+    return customers.discount_response(customer_identity(spark, data_dir), _orders(spark, data_dir), discounted)
+
+
+def reconcile_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Feeds(spark, data_dir)
+    return reconciliation.reconcile_order_values(_orders(spark, data_dir), f.items, f.meta)
+
+
 # ---------------------------------------------------------------- stock and margins
 
 def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,6 +287,11 @@ def store_restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.restock_plan(f.stock, f.products, current_lines(spark, data_dir), _orders(spark, data_dir))
 
 
+def stock_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Feeds(spark, data_dir)
+    return stock.stock_turnover(f.stock, f.products, current_lines(spark, data_dir), _orders(spark, data_dir))
+
+
 def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.product_margin(Feeds(spark, data_dir).products, current_lines(spark, data_dir))
 

@@ -184,3 +184,83 @@ SELECT *, margin / units AS unit_margin,
        row_number() OVER (PARTITION BY category ORDER BY round(margin / units, 9) DESC, product_id) AS category_rank
 FROM m
 """
+
+
+def _latest(key: str) -> str:
+    """The latest amount of one metadata key for every line."""
+    return f"""(
+  SELECT order_item_id, {r.amount('meta_value')} AS v FROM order_itemmeta
+  WHERE {r.clean('meta_key')} = '{key}' AND meta_value IS NOT NULL AND order_item_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY run_date DESC, line_no DESC) = 1
+)"""
+
+
+DISCOUNT_RESPONSE_SQL = f"""
+WITH d AS (
+  SELECT order_id FROM ({CURRENT_LINES_SQL}) JOIN {_latest('_line_subtotal')} USING (order_item_id) WHERE line_total < v
+  UNION SELECT order_id FROM order_items WHERE order_item_type = 'coupon'
+), o AS (
+  SELECT customer_id, total_value, order_id IN (SELECT order_id FROM d WHERE order_id IS NOT NULL) AS reduced
+  FROM ({CUSTOMER_IDENTITY_SQL}) JOIN {_O} USING (order_id) WHERE total_value IS NOT NULL
+), g AS (
+  SELECT customer_id, count(*) AS orders, count(*) FILTER (reduced) AS discounted_orders,
+         avg(total_value) FILTER (reduced) AS value_discounted, avg(total_value) FILTER (NOT reduced) AS value_full
+  FROM o GROUP BY customer_id
+)
+SELECT *, CASE WHEN value_full <> 0 THEN value_discounted / value_full END AS response FROM g
+"""
+
+RECONCILE_ORDER_VALUES_SQL = f"""
+WITH i AS (
+  SELECT order_item_id, order_id, order_item_type AS kind FROM order_items WHERE order_item_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY run_date DESC, line_no) = 1
+), p AS (
+  SELECT order_id, CASE WHEN kind = 'coupon' THEN -1 ELSE 1 END AS sign,
+    CASE WHEN kind IN ('line_item', 'fee') THEN lt.v WHEN kind = 'shipping' THEN c.v WHEN kind = 'coupon' THEN da.v END AS a,
+    CASE WHEN kind IN ('line_item', 'fee') THEN lx.v WHEN kind = 'shipping' THEN tt.v WHEN kind = 'coupon' THEN dt.v END AS b
+  FROM i LEFT JOIN {_latest('_line_total')} lt USING (order_item_id) LEFT JOIN {_latest('_line_tax')} lx USING (order_item_id)
+  LEFT JOIN {_latest('cost')} c USING (order_item_id) LEFT JOIN {_latest('total_tax')} tt USING (order_item_id)
+  LEFT JOIN {_latest('discount_amount')} da USING (order_item_id)
+  LEFT JOIN {_latest('discount_amount_tax')} dt USING (order_item_id)
+  WHERE order_id IS NOT NULL
+), l AS (
+  SELECT order_id, bool_or(a IS NULL OR b IS NULL) AS incomplete,
+         sum(sign * (coalesce(CAST(a AS DECIMAL(20,6)), 0) + coalesce(CAST(b AS DECIMAL(20,6)), 0))) AS lines_value
+  FROM p GROUP BY order_id
+), j AS (
+  SELECT order_id, o.order_id IS NOT NULL AS ordered, CAST(total_value AS DECIMAL(20,6)) AS order_value, lines_value, incomplete,
+         CAST(total_value AS DECIMAL(20,6)) - lines_value AS difference
+  FROM {_O} o FULL JOIN l USING (order_id)
+)
+SELECT order_id, CAST(order_value AS DOUBLE) AS order_value, CAST(lines_value AS DOUBLE) AS lines_value,
+       CAST(difference AS DOUBLE) AS difference,
+       CASE WHEN NOT ordered THEN 'no_order' WHEN lines_value IS NULL THEN 'no_lines' WHEN order_value IS NULL THEN 'no_value'
+            WHEN incomplete THEN 'incomplete' WHEN difference = 0 THEN 'equal' ELSE 'different' END AS status
+FROM j
+"""
+
+# Every shelf is written out for every day of the period, unlike in the job.
+STOCK_TURNOVER_SQL = f"""
+WITH d AS (
+  SELECT location_id, product_id, variation_id, run_date, greatest(stock_quantity, 0) AS level FROM stock_levels
+  WHERE stock_quantity IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY location_id, product_id, variation_id, run_date ORDER BY line_no DESC) = 1
+), e AS (SELECT min(run_date) AS first_day, max(run_date) AS latest FROM stock_levels),
+days AS (SELECT CAST(unnest(generate_series(first_day, latest, INTERVAL 1 DAY)) AS DATE) AS day FROM e),
+f AS (
+  SELECT product_id, day, level FROM d JOIN days ON run_date <= day
+  QUALIFY row_number() OVER (PARTITION BY location_id, product_id, variation_id, day ORDER BY run_date DESC) = 1
+), h AS (
+  SELECT product_id, sum(level) / (SELECT count(*) FROM days) AS mean_stock,
+         CAST(coalesce(sum(level) FILTER (day = (SELECT latest FROM e)), 0) AS BIGINT) AS last_stock
+  FROM f GROUP BY product_id
+), s AS (
+  SELECT product_id, CAST(sum(quantity) AS BIGINT) AS sold, max(CAST(order_timestamp AS DATE)) FILTER (quantity > 0) AS last_sale
+  FROM ({CURRENT_LINES_SQL}) JOIN {_O} USING (order_id), e
+  WHERE CAST(order_timestamp AS DATE) BETWEEN first_day AND latest GROUP BY product_id
+)
+SELECT product_id, mean_stock, last_stock, coalesce(sold, 0) AS sold, last_sale,
+       CASE WHEN mean_stock <> 0 THEN coalesce(sold, 0) / mean_stock END AS turnover,
+       last_stock * {r.amount('unit_cost')} AS tied_up
+FROM h LEFT JOIN s USING (product_id) LEFT JOIN products USING (product_id)
+"""

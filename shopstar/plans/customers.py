@@ -19,11 +19,12 @@ from pyspark.sql.window import Window
 
 from shopstar.functions.calendar import month_start
 from shopstar.functions.measures import MONEY, money_sum
-from shopstar.functions.numbers import as_long, parse_integer
+from shopstar.functions.numbers import as_long, parse_amount, parse_integer
 from shopstar.functions.text import clean_text
 from shopstar.operators.components import linked_groups
-from shopstar.operators.pivot import latest_entries, merge_entries
+from shopstar.operators.pivot import latest_entries, merge_entries, pivot_latest
 from shopstar.operators.scalars import with_global
+from shopstar.plans.current import merge_lines
 from shopstar.session import store
 
 ORDER_KEYS = {
@@ -249,3 +250,31 @@ def purchase_propensity(
     # The fitted weights as plain numbers: no model object has to reach the tasks.
     odds = sum((F.col(name) * float(weight) for name, weight in zip(names, model.coefficients)), F.lit(float(model.intercept)))
     return now.select("customer_id", "past_orders", (1 / (1 + F.exp(-odds))).alias("probability"), "bought")
+
+
+def discounted_orders(items: DataFrame, meta: DataFrame) -> DataFrame:
+    """The orders that were reduced: by a coupon, or on a line that cost less than its subtotal."""
+    rows = meta.select(
+        as_long(meta, "order_item_id").alias("order_item_id"), clean_text("meta_key").alias("k"), "meta_value", "run_date", "line_no"
+    ).where("order_item_id IS NOT NULL AND meta_value IS NOT NULL")
+    names = {"_line_total": "total", "_line_subtotal": "subtotal"}
+    amounts = pivot_latest(rows, ["order_item_id"], "k", "meta_value", F.struct("run_date", "line_no"), names)
+    reduced = amounts.where(parse_amount("total") < parse_amount("subtotal")).select("order_item_id")
+    coupons = items.where("order_item_type = 'coupon'").select(as_long(items, "order_id").alias("order_id"))
+    return merge_lines(None, items).join(reduced, "order_item_id").select("order_id").unionByName(coupons).distinct()
+
+
+def discount_response(identity: DataFrame, orders: DataFrame, discounted: DataFrame) -> DataFrame:
+    """What each customer spends per order with a discount and without, and the ratio of the two."""
+    bought = identity.join(orders.where("total_value IS NOT NULL").select("order_id", "total_value"), "order_id").join(
+        discounted.select("order_id", F.lit(True).alias("reduced")), "order_id", "left"
+    )
+    reduced = F.col("reduced").isNotNull()
+    mean = lambda chosen: money_sum(F.when(chosen, F.col("total_value"))).cast("double") / F.nullif(F.count_if(chosen), F.lit(0))
+    spent = bought.groupBy("customer_id").agg(
+        F.count("*").alias("orders"),
+        F.count_if(reduced).alias("discounted_orders"),
+        mean(reduced).alias("value_discounted"),
+        mean(~reduced).alias("value_full"),
+    )
+    return spent.withColumn("response", F.when(F.col("value_full") != 0, F.col("value_discounted") / F.col("value_full")))

@@ -99,3 +99,39 @@ def product_margin(products: DataFrame, lines: DataFrame) -> DataFrame:
         unit_margin.cast("double").alias("unit_margin"),
         F.row_number().over(best_first).cast("long").alias("category_rank"),
     )
+
+
+def stock_turnover(stock: DataFrame, products: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """How fast each product turns over: mean stock, units sold, last sale and money tied up.
+
+    A shelf keeps its level until the next one, so each level counts for the days that it lasted;
+    levels below zero count as zero.  The period is that of the stock table.
+    """
+    levels = stock.where("stock_quantity IS NOT NULL").groupBy(*SHELF, "run_date").agg(
+        F.greatest(F.max_by("stock_quantity", "line_no"), F.lit(0)).alias("level")
+    )
+    period = stock.agg(F.min("run_date").alias("first_day"), F.max("run_date").alias("latest"))
+    following = F.lead("run_date").over(Window.partitionBy(*SHELF).orderBy("run_date"))
+    lasting = with_global(levels.withColumn("next_day", following), period)
+    lasted = F.datediff(F.coalesce("next_day", F.date_add("latest", 1)), "run_date")
+    held = lasting.groupBy("product_id").agg(
+        (F.sum(F.col("level") * lasted) / F.first(F.datediff("latest", "first_day") + 1)).alias("mean_stock"),
+        F.sum(F.when(F.col("next_day").isNull(), F.col("level")).otherwise(0)).cast("long").alias("last_stock"),
+    )
+    day = F.col("order_timestamp").cast("date")
+    dated = with_global(orders.select("order_id", day.alias("day")), period).where("day BETWEEN first_day AND latest")
+    sold = lines.join(dated, "order_id").groupBy("product_id").agg(
+        F.sum("quantity").alias("sold"), F.max(F.when(F.col("quantity") > 0, F.col("day"))).alias("last_sale")
+    )
+    costs = products.select("product_id", as_amount(products, "unit_cost").alias("cost"))
+    joined = held.join(sold, "product_id", "left").join(costs, "product_id", "left")
+    units = F.coalesce("sold", F.lit(0)).cast("long")
+    return joined.select(
+        "product_id",
+        "mean_stock",
+        "last_stock",
+        units.alias("sold"),
+        "last_sale",
+        F.when(F.col("mean_stock") != 0, units / F.col("mean_stock")).alias("turnover"),
+        (F.col("last_stock") * F.col("cost")).alias("tied_up"),
+    )

@@ -22,6 +22,9 @@ CASES = [
     (jobs.stockout_periods, customer_sql.STOCKOUT_PERIODS_SQL),
     (jobs.store_restock_plan, customer_sql.STORE_RESTOCK_PLAN_SQL),
     (jobs.product_margin, customer_sql.PRODUCT_MARGIN_SQL),
+    (jobs.discount_response, customer_sql.DISCOUNT_RESPONSE_SQL),
+    (jobs.reconcile_order_values, customer_sql.RECONCILE_ORDER_VALUES_SQL),
+    (jobs.stock_turnover, customer_sql.STOCK_TURNOVER_SQL),
 ]
 
 
