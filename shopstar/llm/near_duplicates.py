@@ -1,9 +1,11 @@
 """Near-duplicate grouping by SimHash fingerprints and tables of pivot distances.
 
 Equal fingerprints are merged first.  Two fingerprints that differ in few bits agree in
-whole blocks of bits, so candidates meet under the blocks they share; a table of Hamming
-distances to reference fingerprints then discards pairs whose distance to any reference
-differs by more than the limit (the triangle inequality), and the rest are compared.
+whole blocks of bits, so they meet under the blocks they share.  There a table of Hamming
+distances to reference fingerprints chooses the candidates: by the triangle inequality, close
+fingerprints are about equally far from every reference.  Rows lie in the order of their
+distance to the first one, so each is paired only with the rows that follow within the limit;
+pairs that differ too much in another distance are discarded, and the rest are compared.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.llm import storage
@@ -73,6 +75,11 @@ def _pivots() -> np.ndarray:
     return np.random.default_rng(7).integers(0, 1 << 64, PIVOTS, dtype=np.uint64, endpoint=False)
 
 
+def _first_distance(fp: Column) -> Column:
+    """Hamming distance to the first reference fingerprint."""
+    return F.bit_count(fp.bitwiseXOR(F.lit(_signed(int(_pivots()[0])))))
+
+
 def _roots(parent: np.ndarray) -> np.ndarray:
     """Point every entry straight at its root."""
     while not np.array_equal(up := parent[parent], parent):
@@ -83,8 +90,9 @@ def _roots(parent: np.ndarray) -> np.ndarray:
 def _forest(groups: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all fingerprints of a group that chains of close pairs connect.
 
-    ``groups`` is sorted.  Row i is compared with row i + step for growing steps, over all
-    groups at once; pairs already connected are skipped, so a large group yields about as
+    Rows are sorted by group and distance to the first reference.  Row i is paired with row
+    i + step for growing steps, over all groups at once, until that distance has grown by more
+    than ``max_bits``.  Pairs already connected are skipped, so a large group yields about as
     many links as it has members, not pairs.
     """
     table = np.stack([np.bitwise_count(prints ^ p) for p in _pivots()]).astype(np.int8)
@@ -93,10 +101,11 @@ def _forest(groups: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.n
     rows, links, step = np.arange(len(prints)), [], 1
     while True:
         rows = rows[rows + step < last[rows]]
+        rows = rows[table[0][rows + step] - table[0][rows] <= max_bits]
         if not len(rows):
             break
         left = rows[parent[rows] != parent[rows + step]]
-        for distances in table:
+        for distances in table[1:]:
             if not len(left):
                 break
             left = left[np.abs(distances[left] - distances[left + step]) <= max_bits]
@@ -142,7 +151,8 @@ def close_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     others = F.transform(F.sequence(F.lit(0), chunks - 1), lambda o: F.struct(F.least(own, o), F.greatest(own, o)))
     tile = F.when(F.col("count").isNull(), F.array(F.struct(F.lit(0), F.lit(0)))).otherwise(others)
     tiled = keyed.join(hot, "key", "left").select("fp", "key", F.explode(tile).alias("tile"))
-    grouped = tiled.select("fp", F.xxhash64("key", "tile").alias("g")).repartition("g").sortWithinPartitions("g", "fp")
+    grouped = tiled.select("fp", F.xxhash64("key", "tile").alias("g")).repartition("g")
+    grouped = grouped.sortWithinPartitions("g", _first_distance(fp), "fp")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept_g, kept_fp = np.zeros(0, np.int64), np.zeros(0, np.uint64)

@@ -14,14 +14,31 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Terms that reject a url alone, and terms of which several different ones do.
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "milf", "camgirls", "onlineslots", "malware", "warez")
-SOFT_TERMS = (
-    "adult", "babes", "bet", "betting", "bingo", "casino", "cracked", "dating", "escort", "erotic", "hot", "keygen",
-    "loan", "nude", "poker", "sexy", "sex", "slots", "torrent", "viagra", "webcam",
+#: Terms that reject a url alone.
+STRICT_TERMS = tuple(
+    """
+    bdsm blowjob bukkake camgirl creampie cumshot deepthroat fetish gangbang hardcoresex hentai malware milf
+    onlineslot phishing porn porno pornstar sexcam shemale upskirt warez xvideo xxx
+    """.split()
+)
+#: Terms of which several different ones reject a url, by subject: sex, gambling, pills, loans, piracy, lures.
+SOFT_TERMS = tuple(
+    """
+    adult amateur babe cam dating erotic escort fuck girl hookup hot kinky lingerie naked naughty nude sex sexy webcam
+    baccarat bet betting bingo blackjack bookie casino gamble gambling jackpot lottery poker roulette slot wager win
+    cialis diet pharmacy pill steroid tramadol valium viagra weightloss xanax
+    cash forex loan payday
+    crack cracked keygen mp3 nulled pirate torrent
+    ad banner bonus cheap click free replica spam track unlimited
+    """.split()
 )
 
 
+def forms(term: str) -> tuple[str, str]:
+    """A term and its regular English plural, so that "bets" counts like "bet"."""
+    return term, term + ("es" if term[-1] in "sxh" else "s")
+
+
 @dataclass(frozen=True)
 class Rule:
     """Allow or block the urls of a host and its subdomains whose path starts with ``path``."""
@@ -36,21 +53,22 @@ class Rule:
 
 
 class Vocabulary:
-    """Counts the different strict and soft terms of a text."""
+    """Counts the different strict and soft terms of a text; a plural is no term of its own."""
 
     def __init__(self, strict: Iterable[str], soft: Iterable[str]):
         self._terms = ahocorasick.Automaton()
         for kind, terms in (("soft", soft), ("strict", strict)):
             for term in terms:
-                self._terms.add_word(term, (term, kind))
+                for form in forms(term):
+                    self._terms.add_word(form, (form, term, kind))
         self._any = len(self._terms) > 0
         if self._any:
             self._terms.make_automaton()
 
     def count(self, text: str | None) -> tuple[int, int]:
         text, found = (text or "").lower(), set()
-        for end, (term, kind) in self._terms.iter(text) if self._any else ():
-            start = end - len(term) + 1
+        for end, (form, term, kind) in self._terms.iter(text) if self._any else ():
+            start = end - len(form) + 1
             if not (text[start - 1 : start].isalnum() or text[end + 1 : end + 2].isalnum()):
                 found.add((term, kind))
         strict = sum(kind == "strict" for _, kind in found)
