@@ -14,7 +14,8 @@ from shopstar.functions.numbers import as_long, parse_amount
 from shopstar.functions.text import clean_text, split_descriptor, title_case
 from shopstar.plans import audit, current, gold, reports, silver
 from shopstar.plans.model import StarSchema, schema_from_feeds
-from shopstar.plans import baskets, customers, daily, forecast, reconciliation, sketches, stock
+from shopstar.plans import baskets, customers, daily, drift, forecast, reconciliation, sketches, stock
+from shopstar.plans import sales_star as star
 from shopstar.session import new_workspace, store
 from shopstar.sources import manifest
 from shopstar.sources.snapshots import Lake
@@ -276,6 +277,18 @@ def reconcile_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_order_values(_orders(spark, data_dir), f.items, f.meta)
 
 
+def sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact, published with its dimensions in a fresh folder and read again."""
+    f, folder = Feeds(spark, data_dir), new_workspace(spark, "sales-star")
+    orders = store(current.order_snapshot_merge(f.staff), "orders")
+    lines = store(current.current_lines_detail(f.items, f.meta), "lines")
+    details = store(customers.order_details(f.order_meta), "order-details")
+    identity = store(customers.customer_identity(details), "identity")
+    buyers = customers.dim_customer(identity, orders, refund_lines(spark, data_dir), details)
+    star.publish(spark, star.sales_star(lines, orders, identity, buyers), folder)
+    return star.read_published(spark, folder, "fact_sales")
+
+
 # ---------------------------------------------------------------- stock and margins
 
 def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,6 +391,14 @@ def cross_snapshot_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.cross_snapshot_repeats(f.posts, f.staff, f.items)
 
 
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a column of an export looks different from all days before."""
+    f = Feeds(spark, data_dir)
+    return drift.feed_drift(
+        {"wp_posts": f.posts, "staff_assignments": f.staff, "order_items": f.items, "order_itemmeta": f.meta}
+    )
+
+
 def meta_rewrite_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.meta_rewrite_counts(Feeds(spark, data_dir).meta)
 

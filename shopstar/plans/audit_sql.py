@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from shopstar.functions import sql_rules as r
+from shopstar.plans.drift import WORDS
 from shopstar.plans import model_sql as m
 from shopstar.plans.model import RELATIONSHIPS
 
@@ -225,3 +226,32 @@ SELECT order_item_id, CAST(sum(n) AS BIGINT) AS rows, count(DISTINCT run_date) A
        CAST(sum(n) AS BIGINT) - count(*) AS rewrites
 FROM p GROUP BY order_item_id HAVING sum(n) - count(*) > 0
 """
+
+
+def _forms(feed: str) -> str:
+    """Every value of a feed's columns by its form."""
+    return f"""
+  SELECT '{feed}' AS feed, column_name, run_date, regexp_replace(regexp_replace(v, '{WORDS}', 'a', 'g'), '[0-9]+', '9', 'g') AS form
+  FROM (SELECT run_date, CAST(COLUMNS(* EXCLUDE (run_date, line_no)) AS VARCHAR) FROM {feed})
+  UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (run_date))))"""
+
+
+# Every form is compared on every day, also those that a day lacks, unlike in the job.
+FEED_DRIFT_SQL = f"""
+WITH v AS ({' UNION ALL '.join(_forms(f) for f in ('wp_posts', 'staff_assignments', 'order_items', 'order_itemmeta'))}
+), n AS (SELECT feed, column_name, run_date, form, count(*) AS n FROM v GROUP BY feed, column_name, run_date, form),
+d AS (
+  SELECT feed, column_name, run_date, sum(n) AS day_rows, coalesce(sum(n) FILTER (form IS NULL), 0) AS nulls,
+         sum(sum(n)) OVER (PARTITION BY feed, column_name ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM n GROUP BY feed, column_name, run_date
+), g AS (
+  SELECT d.*, coalesce(n.n, 0) AS n,
+         sum(coalesce(n.n, 0)) OVER (PARTITION BY d.feed, d.column_name, f.form ORDER BY d.run_date
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS n_before
+  FROM d JOIN (SELECT DISTINCT feed, column_name, form FROM n) f USING (feed, column_name)
+  LEFT JOIN n ON n.feed = d.feed AND n.column_name = d.column_name AND n.run_date = d.run_date AND n.form IS NOT DISTINCT FROM f.form
+)
+SELECT feed, column_name, run_date, CAST(day_rows AS BIGINT) AS rows, CAST(nulls AS BIGINT) AS nulls,
+       CAST(sum(abs(n / day_rows - n_before / before)) / 2 AS DOUBLE) AS drift
+FROM g GROUP BY feed, column_name, run_date, day_rows, nulls
+"""

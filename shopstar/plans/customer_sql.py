@@ -264,3 +264,13 @@ SELECT product_id, mean_stock, last_stock, coalesce(sold, 0) AS sold, last_sale,
        last_stock * {r.amount('unit_cost')} AS tied_up
 FROM h LEFT JOIN s USING (product_id) LEFT JOIN products USING (product_id)
 """
+
+SALES_STAR_SQL = f"""
+SELECT order_item_id, coalesce(o.order_id, -1) AS order_id, coalesce(product_id, -1) AS product_id,
+       CASE WHEN product_id IS NULL THEN -1 ELSE coalesce(variation_id, -1) END AS variation_id,
+       CASE WHEN o.order_id IS NULL THEN -1 ELSE coalesce(customer_id, -1) END AS customer_id,
+       coalesce(staff_id, -1) AS staff_id, coalesce({r.hour_key('order_timestamp')}, -1) AS time_id,
+       quantity, line_total, line_tax
+FROM ({CURRENT_LINES_SQL}) l LEFT JOIN {_O} o ON l.order_id = o.order_id
+LEFT JOIN ({CUSTOMER_IDENTITY_SQL}) c ON l.order_id = c.order_id
+"""
