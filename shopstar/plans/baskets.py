@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.operators.scalars import with_global
+from shopstar.session import store
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
     FP-growth (parallel, in MLlib) counts items, keeps the frequent ones and mines each
     item's conditional baskets in its own task; it never enumerates all subsets of a basket.
     """
-    baskets = _baskets(lines).cache()
+    baskets = store(_baskets(lines), "baskets")
     model, n = _fit(baskets, min_support, 0.0)
     spark = lines.sparkSession
     if model is None:
@@ -100,7 +101,7 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
 
 def association_rules(lines: DataFrame, min_support: float = 0.01, min_confidence: float = 0.1) -> DataFrame:
     """Rules antecedent -> consequent from the frequent itemsets, with support, confidence, lift."""
-    baskets = _baskets(lines).cache()
+    baskets = store(_baskets(lines), "baskets")
     model, n = _fit(baskets, min_support, min_confidence)
     spark = lines.sparkSession
     if model is None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstar.functions.text import clean_text
 from shopstar.plans.customers import customer_identity, order_details
-from shopstar.session import store
+from shopstar.session import store, temporary_tables
 from shopstar.sources.snapshots import Lake
 
 # Metadata keys whose values tell who bought.
@@ -20,9 +20,14 @@ def erase_customers(lake: Lake, table: str, accounts: DataFrame) -> DataFrame:
     A request covers every order of the customer, those bought without logging in included.
     Orders are found first; then only the run dates that hold their data are written anew, with
     ``erased`` true for the rows covered.  Asking again changes nothing.  Intermediate tables
-    under the checkpoint folder name accounts and emails: delete them after the run.  Returns
-    the whole stored table.
+    name accounts and emails, so they are deleted at the end.  Returns the whole stored table.
     """
+    with temporary_tables(lake.spark):
+        _erase(lake, table, accounts)
+    return _with_mark(lake.read("bronze", table))
+
+
+def _erase(lake: Lake, table: str, accounts: DataFrame) -> None:
     stored = lake.read("bronze", table)
     details = order_details(stored)
     identity = store(customer_identity(details), "identity")
@@ -40,7 +45,6 @@ def erase_customers(lake: Lake, table: str, accounts: DataFrame) -> DataFrame:
         )
         # Written aside first: the dates being replaced are also the ones being read.
         lake.write(store(cleared, "erased-days"), "bronze", table, dates)
-    return _with_mark(lake.read("bronze", table))
 
 
 def _with_mark(rows: DataFrame) -> DataFrame:

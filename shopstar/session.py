@@ -10,9 +10,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders that the innermost block of temporary tables has to delete.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shopstar") -> SparkSession:
     """A session with the settings the pipeline expects: ANSI on, AQE on, UI off, UTC clock."""
@@ -75,5 +81,24 @@ def store(df: DataFrame, name: str) -> DataFrame:
     What follows does not compute ``df`` again, also when executors are lost.
     """
     path = new_workspace(df.sparkSession, name)
+    if (folders := _temporary.get()) is not None:
+        folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`store` writes within the block at its end, also after an error.
+
+    This is for intermediate tables that hold personal data; nothing used later may read them.
+    """
+    folders: list[str] = []
+    outer = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for name in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
