@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from shopstar import jobs
+from shopstar.plans import audit
+from shopstar.sources import csv, ingest
+from shopstar.streaming import first_arrivals
 
 TABLE_JOBS = [
     jobs.silver_order_items, jobs.silver_order_itemmeta, jobs.silver_staff_assignment, jobs.silver_posts,
@@ -53,3 +57,33 @@ def test_order_line_audits_leave_the_metadata_unread(spark, small_dir):
 def test_pivoted_metadata_is_aggregated_without_a_sort(spark, small_dir):
     plan = plan_text(jobs.silver_order_itemmeta(spark, small_dir))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_run_dates_of_exports_are_not_computed_per_row(spark, tmp_path):
+    folder = tmp_path / "2025" / "03" / "01"
+    folder.mkdir(parents=True)
+    (folder / "order_items.csv").write_text("order_item_id\n1\n2\n")
+    rows = ingest.read_dataset_files(spark, [str(folder / "order_items.csv")]).where("run_date = DATE'2025-03-01'")
+    assert [(r.order_item_id, r.line_no) for r in rows.orderBy("line_no").collect()] == [("1", 1), ("2", 2)]
+    assert "regexp" not in plan_text(rows).lower() and "rlike" not in plan_text(rows).lower()
+
+
+def test_only_exports_with_fields_over_several_lines_are_read_whole(spark, tmp_path):
+    (tmp_path / "flat.csv").write_text('a,b\n"said ""yes"", then left",1\n')
+    (tmp_path / "broken.csv").write_text('a,b\n"first\nsecond",1\n')
+    assert not csv.fields_span_lines(spark, str(tmp_path / "flat.csv"))
+    assert csv.fields_span_lines(spark, str(tmp_path / "broken.csv"))
+
+
+def test_rewritten_keys_are_counted_in_tasks_by_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(audit, "GROUPS_PER_TASK", 1)
+    rows = [(1, "2025-03-01", "size"), (1, "2025-03-01", " size"), (1, "2025-03-02", "size"), (2, "2025-03-01", "size")]
+    counts = audit.meta_rewrite_counts(spark.createDataFrame(rows, "order_item_id long, run_date string, meta_key string"))
+    assert [tuple(r) for r in counts.collect()] == [(1, 3, 2, 2, 1)]
+    assert re.search(r"hashpartitioning\(order_item_id#\w+, run_date#\w+, k#\w+, 5\)", plan_text(counts))
+
+
+def test_contributions_of_a_batch_are_not_aggregated_in_one_task(spark):
+    new = spark.createDataFrame([], "order_timestamp timestamp, num_items long, total_value decimal(18,2), store_name string")
+    for name in first_arrivals.RESULTS:
+        assert "Coalesce" not in plan_text(first_arrivals.FirstArrivalTables(spark, "unused").contributions(name, new))
