@@ -10,8 +10,10 @@ import pytest
 
 from shopstar import jobs
 from shopstar.plans import audit
+from shopstar.plans.model import schema_from_feeds
 from shopstar.sources import csv, ingest
 from shopstar.streaming import first_arrivals
+from shopstar.tables import Feeds
 
 TABLE_JOBS = [
     jobs.silver_order_items, jobs.silver_order_itemmeta, jobs.silver_staff_assignment, jobs.silver_posts,
@@ -59,6 +61,22 @@ def test_pivoted_metadata_is_aggregated_without_a_sort(spark, small_dir):
     assert "SortAggregate" not in plan and "HashAggregate" in plan
 
 
+def test_metadata_values_are_cleaned_once_before_parsing(spark, small_dir):
+    plan = jobs.silver_order_itemmeta(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # The cleaning rule itself refers to a text three times.
+    assert plan.count("translate(meta_value") == 3
+
+
+def test_stored_metadata_is_counted_without_pivoting_it_again(spark, small_dir):
+    model = schema_from_feeds(Feeds(spark, small_dir))
+    from_feed = audit.table_completeness(model)
+    stored = audit.table_completeness(model, stored=True)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, from_feed.collect()))
+    model.__dict__["silver_order_itemmeta"] = model.silver_order_itemmeta.limit(0)
+    found = audit.table_completeness(model, stored=True).where("table_name = 'silver_order_itemmeta'")
+    assert {r.row_count for r in found.collect()} == {0}
+
+
 def test_run_dates_of_exports_are_not_computed_per_row(spark, tmp_path):
     folder = tmp_path / "2025" / "03" / "01"
     folder.mkdir(parents=True)
