@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopstar.plans import daily, lineage
 from shopstar.plans.model import BRONZE_DATASETS, GOLD_TABLES, SILVER_TABLES
-from shopstar.sources.ingest import files_by_header, ingest_dates
+from shopstar.sources.ingest import _first_lines, files_by_header, ingest_dates
 from shopstar.sources.snapshots import Lake
 from shopstar.sources.versions import VersionedLake
 
@@ -104,6 +105,28 @@ def test_headers_take_one_job_however_many_files(spark, tmp_path):
     assert jobs(5, "few") == jobs(25, "many")
 
 
+def test_only_the_first_line_of_a_file_is_read_for_its_header(spark, tmp_path):
+    path = tmp_path / "lines.csv"
+    with path.open("wb") as file:
+        file.write("año,y\r\n".encode())
+        file.truncate(1 << 32)  # sparse, and more than a line can hold if it is read on
+    (tmp_path / "empty.csv").touch()
+    with gzip.open(tmp_path / "packed.csv.gz", "wt") as file:
+        file.write("a,b\n1,2\n")
+    names = ("lines.csv", "empty.csv", "packed.csv.gz")
+    assert _first_lines(spark, [f"file:{tmp_path}/{name}" for name in names]) == ["año,y", None, "a,b"]
+
+
+def test_rows_that_come_by_date_are_written_where_they_are_read(spark, tmp_path):
+    rows = spark.range(0, 40, 1, 2).select(F.lit(DAYS[0]).alias("run_date"), "id").unionByName(
+        spark.range(0, 40, 1, 1).select(F.lit(DAYS[1]).alias("run_date"), "id")
+    )
+    lake = Lake(spark, str(tmp_path))
+    lake.write(rows, "bronze", "order_items", DAYS[:2], by_date=True)
+    assert {day: len(files) for day, files in lake.files_by_date("bronze", "order_items").items()} == {DAYS[0]: 2, DAYS[1]: 1}
+    assert lake.counts("bronze", "order_items", DAYS[:2]) == {DAYS[0]: 40, DAYS[1]: 40}
+
+
 def test_files_of_a_large_date_do_not_overlap(spark, tmp_path):
     rows = spark.range(20_000).select(F.lit(DAYS[0]).alias("run_date"), F.pmod(F.xxhash64("id"), F.lit(10_000)).alias("order_id"))
     rows = rows.unionByName(rows.limit(50).withColumn("run_date", F.lit(DAYS[1])))
