@@ -62,6 +62,14 @@ def test_every_row_traces_back_to_its_export(spark, tmp_path):
     assert lost == {(DAYS[0], "silver_order_items"): 1, (DAYS[0], "fact_order_items"): 1}
 
 
+def test_known_lines_take_few_rows_and_keep_every_gap(spark):
+    lines = spark.range(1, 6401, 1, 1).select(F.lit(DAYS[0]).alias("run_date"), F.lit("a.csv").alias("source_file"), F.col("id").alias("source_line"))
+    known = lineage.known_lines(lines.filter("source_line NOT IN (63, 64, 127)"))
+    assert known.count() == 101
+    bits = {64 * r.block + n for r in known.collect() for n in range(64) if r.known >> n & 1}
+    assert bits == set(range(1, 6401)) - {63, 64, 127}
+
+
 def test_new_columns_reach_silver_and_gold_unchanged(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     for number, day in enumerate(DAYS):
