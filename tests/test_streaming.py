@@ -55,6 +55,18 @@ def test_first_arrivals_survive_restart_and_late_rows(spark):
     assert sorted(tuple(r) for r in first_arrivals.hourly_orders(tables).collect()) == hourly
 
 
+def test_the_memory_for_first_arrivals_has_a_limit(spark, tmp_path, monkeypatch):
+    from pyspark.sql.streaming import DataStreamWriter
+    from pyspark.sql.types import StructType
+
+    limited, seen = "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", []
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: seen.append(spark.conf.get(limited, "false")))
+    (tmp_path / "src").mkdir()
+    places = [str(tmp_path / name) for name in ("out", "checkpoint")]
+    first_arrivals.start_first_arrival_counts(spark, str(tmp_path / "src"), StructType.fromDDL(SCHEMA), *places)
+    assert seen == ["true"]
+
+
 def test_bronze_stream_lands_each_file_once(spark):
     from pyspark.sql.types import StructType
 
