@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,23 @@ def test_known_lines_take_few_rows_and_keep_every_gap(spark):
     assert bits == set(range(1, 6401)) - {63, 64, 127}
 
 
+def test_independent_tables_are_written_at_the_same_time(spark, tmp_path, monkeypatch):
+    write_exports(tmp_path / "source", DAYS[0])
+    together, write = Barrier(4, timeout=60), Lake.write
+
+    def wait_for_others(lake, df, layer, table, *args, **kw):
+        if layer in ("bronze", "silver"):
+            together.wait()  # fails unless all four tables get here
+        write(lake, df, layer, table, *args, **kw)
+
+    monkeypatch.setattr(Lake, "write", wait_for_others)
+    lake, seen = Lake(spark, str(tmp_path / "lake")), []
+    ingest_dates(spark, str(tmp_path / "source"), lake)
+    daily.build_dates(spark, lake, bronze(lake), DAYS[:1], lambda *table: seen.append(table), write_bronze=False)
+    assert [name for layer, name in seen if layer == "silver"] == list(SILVER_TABLES)
+    assert {name for layer, name in seen if layer == "gold"} == set(GOLD_TABLES)
+
+
 def test_new_columns_reach_silver_and_gold_unchanged(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     for number, day in enumerate(DAYS):
