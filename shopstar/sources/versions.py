@@ -86,15 +86,29 @@ class VersionedLake:
         One row per date and table, also where it is empty: version, row_count, first_row_count.
         """
         now, first = self.versions(), self.versions(1)
-        dates = self.spark.createDataFrame([(day, v) for day, (v, _) in sorted(now.items())], "run_date date, version long")
-        counts = []
+        shown = [(day, version, build, first[day][1]) for day, (version, build) in sorted(now.items())]
+        dates = self.spark.createDataFrame(shown, "run_date date, version long, build string, first_build string")
+        builds = {build for _, _, *both in shown for build in both}
+        counts = self.spark.createDataFrame([], "table_name string, run_date date, build string, n long")
         for name, layer in tables.items():
-            per_date = dates.withColumn("table_name", F.lit(name))
-            for column, state in (("row_count", now), ("first_row_count", first)):
-                found = self.read(layer, name, of=state).groupBy("run_date").agg(F.count("*").alias(column))
-                per_date = per_date.join(found, "run_date", "left")
-            counts.append(per_date.fillna(0, ["row_count", "first_row_count"]))
-        return reduce(DataFrame.unionByName, counts).select("run_date", "table_name", "version", "row_count", "first_row_count")
+            base, paths = self._build_paths(layer, name, builds)
+            try:
+                # Folder names alone tell date and build, so no column of a file is looked at.
+                rows = self.spark.read.option("basePath", base).schema("run_date date, build string").parquet(paths)
+            except AnalysisException:
+                continue
+            found = rows.groupBy("run_date", "build").agg(F.count("*").alias("n"))
+            counts = counts.unionByName(found.withColumn("table_name", F.lit(name)))
+        names = F.explode(F.array(*[F.lit(name) for name in tables])).alias("table_name")
+        earlier = counts.withColumnsRenamed({"build": "first_build", "n": "first_row_count"})
+        per_date = dates.select("*", names).join(counts.withColumnRenamed("n", "row_count"), ["run_date", "table_name", "build"], "left")
+        per_date = per_date.join(earlier, ["run_date", "table_name", "first_build"], "left").fillna(0, ["row_count", "first_row_count"])
+        return per_date.select("run_date", "table_name", "version", "row_count", "first_row_count")
+
+    def _build_paths(self, layer: str, table: str, builds: Iterable[str]) -> tuple[str, str]:
+        """The folder of a table and a pattern for those of the given builds in it."""
+        base = os.path.join(self.root, layer, table)
+        return base, os.path.join(base, f"build={{{','.join(sorted(builds))}}}")
 
     def read(
         self, layer: str, table: str, dates: Iterable | None = None, version: int | None = None, of: dict | None = None
@@ -111,13 +125,13 @@ class VersionedLake:
         by_build: dict[str, list] = {}
         for day, (_, build) in chosen.items():
             by_build.setdefault(build, []).append(day)
-        base = os.path.join(self.root, layer, table)
+        base, paths = self._build_paths(layer, table, by_build)
         nothing = self.spark.createDataFrame([], "run_date date")
         if not by_build:
             return nothing
         reader = self.spark.read.option("basePath", base).option("mergeSchema", True)
         try:
-            rows = reader.parquet(os.path.join(base, f"build={{{','.join(sorted(by_build))}}}"))
+            rows = reader.parquet(paths)
         except AnalysisException:
             return nothing
         # Only partition columns are compared, so files of other dates and builds are not opened.

@@ -203,3 +203,36 @@ def test_readers_see_whole_versions_only(spark, tmp_path):
     assert daily.publish_dates(spark, lake, bad, DAYS[:2]) == []
     daily.publish_dates(spark, lake, feeds, DAYS[:2])
     assert {day: v for day, (v, _) in lake.versions().items()} == {DAYS[0]: 3, DAYS[1]: 2}
+
+
+def test_row_counts_of_versions_take_no_job_for_each_table(spark, tmp_path):
+    lake = VersionedLake(spark, str(tmp_path))
+    rows = spark.createDataFrame([(DAYS[0], 1), (DAYS[0], 2), (DAYS[1], 3)], "run_date date, n long")
+    tables = {f"t{n}": "gold" for n in range(6)} | {"never_written": "gold"}
+    for kept in (rows.filter("n > 1"), rows):
+        build = lake.new_build()
+        for name in list(tables)[:6]:
+            build.write(kept, "gold", name, DAYS[:2])
+        lake.publish(build, DAYS[:2] if kept is not rows else DAYS[:1])
+    spark.sparkContext.setJobGroup("counts", "counts")
+    found = lake.row_counts(tables)
+    spark.sparkContext.setJobGroup("other", "other")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("counts")) < len(tables)
+    expected = {(DAYS[0], t, 2, 2, 1) for t in list(tables)[:6]} | {(DAYS[1], t, 1, 1, 1) for t in list(tables)[:6]}
+    assert {tuple(r) for r in found.collect()} == expected | {(DAYS[0], "never_written", 2, 0, 0), (DAYS[1], "never_written", 1, 0, 0)}
+
+
+def test_tables_made_row_by_row_are_written_by_the_tasks_that_read(spark, tmp_path, monkeypatch):
+    write_exports(tmp_path / "source", DAYS[0])
+    write_exports(tmp_path / "source", DAYS[1])
+    dealt, write = {}, Lake.write
+
+    def note(lake, df, layer, table, dates, sort_by=(), by_date=False):
+        dealt[table] = not by_date
+        write(lake, df, layer, table, dates, sort_by, by_date)
+
+    monkeypatch.setattr(Lake, "write", note)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    ingest_dates(spark, str(tmp_path / "source"), lake)
+    daily.build_dates(spark, lake, bronze(lake), DAYS[:2], write_bronze=False)
+    assert {table for table in (*SILVER_TABLES, *GOLD_TABLES) if not dealt[table]} == set(daily.ROW_BY_ROW)
